@@ -33,40 +33,62 @@ _DAY = ("CASE WHEN regexp_full_match(v.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:
 _ACTIVE = "active AS (SELECT DISTINCT advertiser_id FROM advertiser_ids WHERE advertiser_id IS NOT NULL)"
 _ACTIVE_ROW = "EXISTS (SELECT 1 FROM active a WHERE a.advertiser_id = v.advertiser_id)"
 _RANGE = "date BETWEEN DATE '2024-04-28' AND DATE '2024-05-28'"
-_DAYS = ("days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2024-04-28', TIMESTAMP '2024-05-28', "
-         "INTERVAL 1 DAY)) AS DATE) AS date)")
 _ADS = (f"ads AS (SELECT v.advertiser_id, v.product_id, v.type, {_DAY} AS date "
         f"FROM ads_views v WHERE {_ACTIVE_ROW})")
 _VIEWS = (f"views AS (SELECT v.advertiser_id, v.product_id, {_DAY} AS date "
           f"FROM product_views v WHERE {_ACTIVE_ROW})")
-_CTR_COUNTS = (
-    "counts AS (SELECT date, advertiser_id, product_id, "
-    "count(*) FILTER (WHERE type = 'click') AS click, count(*) FILTER (WHERE type = 'impression') AS impression "
-    f"FROM ads WHERE {_RANGE} AND product_id IS NOT NULL AND type IN ('click', 'impression') "
-    "GROUP BY date, advertiser_id, product_id), "
-    "scored AS (SELECT *, CASE WHEN impression = 0 THEN 0.0::DOUBLE ELSE click::DOUBLE / impression END AS ctr "
-    "FROM counts)"
-)
-_TOP_CTR_BODY = (
-    f"WITH {_ACTIVE}, {_ADS}, {_CTR_COUNTS}, {_DAYS}, "
-    "ranked AS (SELECT *, row_number() OVER (PARTITION BY date, advertiser_id ORDER BY ctr DESC, product_id) AS rn "
-    "FROM scored WHERE ctr > 0), "
-    "top AS (SELECT date, advertiser_id, product_id, CAST(click AS INTEGER) AS click, "
-    "CAST(impression AS INTEGER) AS impression, ctr FROM ranked WHERE rn <= 20 "
-    "UNION ALL SELECT d.date, a.advertiser_id, '-', 0, 0, 0.0::DOUBLE FROM days d, active a "
-    "WHERE NOT EXISTS (SELECT 1 FROM ranked r WHERE r.date = d.date AND r.advertiser_id = a.advertiser_id))"
-)
-_TOP_PRODUCT_BODY = (
-    f"WITH {_ACTIVE}, {_VIEWS}, "
-    f"seen AS (SELECT DISTINCT date, advertiser_id FROM views WHERE {_RANGE}), "
-    "counted AS (SELECT date, advertiser_id, product_id, count(*) AS views FROM views "
-    f"WHERE {_RANGE} AND product_id IS NOT NULL GROUP BY date, advertiser_id, product_id), "
-    "ranked AS (SELECT *, row_number() OVER (PARTITION BY date, advertiser_id ORDER BY views DESC, product_id) AS rn "
-    "FROM counted), "
-    "top AS (SELECT date, advertiser_id, product_id, CAST(views AS INTEGER) AS views FROM ranked WHERE rn <= 20 "
-    "UNION ALL SELECT s.date, s.advertiser_id, '-', 0 FROM seen s "
-    "WHERE NOT EXISTS (SELECT 1 FROM counted c WHERE c.date = s.date AND c.advertiser_id = s.advertiser_id))"
-)
+
+
+def _days_sql(start: str, end: str) -> str:
+    return (f"days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '{start}', TIMESTAMP '{end}', "
+            "INTERVAL 1 DAY)) AS DATE) AS date)")
+
+
+def _ctr_counts_sql(start: str, end: str) -> str:
+    return (
+        "counts AS (SELECT date, advertiser_id, product_id, "
+        "count(*) FILTER (WHERE type = 'click') AS click, count(*) FILTER (WHERE type = 'impression') AS impression "
+        f"FROM ads WHERE date BETWEEN DATE '{start}' AND DATE '{end}' AND product_id IS NOT NULL "
+        "AND type IN ('click', 'impression') GROUP BY date, advertiser_id, product_id), "
+        "scored AS (SELECT *, CASE WHEN impression = 0 THEN 0.0::DOUBLE ELSE click::DOUBLE / impression END AS ctr "
+        "FROM counts)"
+    )
+
+
+def top_ctr_sql(start: str, end: str) -> str:
+    """SQL CTEs ending in ``top``: TOP_CTR for every day from ``start`` to ``end``."""
+    return (
+        f"{_ACTIVE}, {_ADS}, {_ctr_counts_sql(start, end)}, {_days_sql(start, end)}, "
+        "ranked AS (SELECT *, row_number() OVER (PARTITION BY date, advertiser_id ORDER BY ctr DESC, product_id) "
+        "AS rn FROM scored WHERE ctr > 0), "
+        "top AS (SELECT date, advertiser_id, product_id, CAST(click AS INTEGER) AS click, "
+        "CAST(impression AS INTEGER) AS impression, ctr FROM ranked WHERE rn <= 20 "
+        "UNION ALL SELECT d.date, a.advertiser_id, '-', 0, 0, 0.0::DOUBLE FROM days d, active a "
+        "WHERE NOT EXISTS (SELECT 1 FROM ranked r WHERE r.date = d.date AND r.advertiser_id = a.advertiser_id))"
+    )
+
+
+def top_product_sql(start: str, end: str) -> str:
+    """SQL CTEs ending in ``top``: TOP_PRODUCT for every day from ``start`` to ``end``."""
+    within = f"date BETWEEN DATE '{start}' AND DATE '{end}'"
+    return (
+        f"{_ACTIVE}, {_VIEWS}, "
+        f"seen AS (SELECT DISTINCT date, advertiser_id FROM views WHERE {within}), "
+        "counted AS (SELECT date, advertiser_id, product_id, count(*) AS views FROM views "
+        f"WHERE {within} AND product_id IS NOT NULL GROUP BY date, advertiser_id, product_id), "
+        "ranked AS (SELECT *, row_number() OVER (PARTITION BY date, advertiser_id ORDER BY views DESC, product_id) "
+        "AS rn FROM counted), "
+        "top AS (SELECT date, advertiser_id, product_id, CAST(views AS INTEGER) AS views FROM ranked WHERE rn <= 20 "
+        "UNION ALL SELECT s.date, s.advertiser_id, '-', 0 FROM seen s "
+        "WHERE NOT EXISTS (SELECT 1 FROM counted c WHERE c.date = s.date AND c.advertiser_id = s.advertiser_id))"
+    )
+
+
+_FIRST, _LAST = LOG_START.isoformat(), LOG_END.isoformat()
+_DAYS = _days_sql(_FIRST, _LAST)
+_CTR_COUNTS = _ctr_counts_sql(_FIRST, _LAST)
+_TOP_CTR_BODY = f"WITH {top_ctr_sql(_FIRST, _LAST)}"
+_TOP_PRODUCT_BODY = f"WITH {top_product_sql(_FIRST, _LAST)}"
 
 
 def _ads(spark: SparkSession, data_dir: str, start=LOG_START, end=LOG_END) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,26 +32,28 @@ def day_folder(root: str, model: str, day: dt.date) -> str:
 
 
 def write_snapshots(results: DataFrame, root: str, model: str, days: list[dt.date]) -> None:
-    """Replace the snapshots of ``days`` with the rows of ``results``.
+    """Replace the snapshots of ``days`` with the rows of ``results`` of those days.
 
-    ``results`` must hold only rows of those days. Days with rows are
-    replaced in one dynamic partition overwrite; each requested day that has
-    none is overwritten with an empty snapshot.
+    Days with rows are replaced in one dynamic partition overwrite; each
+    requested day that has none is overwritten with an empty snapshot. The
+    rows are persisted for the two passes (the day list, bounded by the
+    number of days, and the write).
     """
     days = [as_date(d) for d in days]
     value_columns = [f.name for f in RESULT_SCHEMAS[check_model(model)].fields if f.name != "date"]
-    outside = results.where(~F.col("date").isin(days)).limit(1).count()
-    if outside:
-        raise ValueError("Snapshot rows lie outside the requested days")
-    present = {r[0] for r in results.select("date").distinct().collect()}
-    (results.select("date", *value_columns)
-        .repartition("date")
-        .sortWithinPartitions("advertiser_id", "product_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**WRITE_OPTIONS)
-        .partitionBy("date")
-        .csv(model_root(root, model)))
+    rows = results.where(F.col("date").isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = {r[0] for r in rows.select("date").distinct().collect()}
+        (rows.select("date", *value_columns)
+            .repartitionByRange("date", "advertiser_id")
+            .sortWithinPartitions("date", "advertiser_id", "product_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**WRITE_OPTIONS)
+            .partitionBy("date")
+            .csv(model_root(root, model)))
+    finally:
+        rows.unpersist()
     spark = results.sparkSession
     empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in value_columns))
     for day in days:
