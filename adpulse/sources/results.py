@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.schemas import KEY, RESULT_SCHEMAS, check_model
 from adpulse.session import join_path
@@ -24,10 +25,14 @@ from adpulse.sources import fs
 STAGE_DONE = "_STAGED"
 
 
-def conform(df: DataFrame, model: str) -> DataFrame:
-    """``df`` with exactly the model's result columns, cast to their types."""
-    schema = RESULT_SCHEMAS[check_model(model)]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def schema_of(model: str | T.StructType) -> T.StructType:
+    """The table schema of a model name, or the schema itself."""
+    return model if isinstance(model, T.StructType) else RESULT_SCHEMAS[check_model(model)]
+
+
+def conform(df: DataFrame, model: str | T.StructType) -> DataFrame:
+    """``df`` with exactly the table's columns, cast to their types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(model).fields])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -35,18 +40,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, path)
 
 
-def create_table(spark: SparkSession, path: str, model: str, rows: DataFrame | None = None) -> None:
+def create_table(spark: SparkSession, path: str, model: str | T.StructType, rows: DataFrame | None = None) -> None:
     """Create the table at ``path``, empty or holding ``rows``; keep it if it exists."""
     if table_exists(spark, path):
         return
-    schema = RESULT_SCHEMAS[check_model(model)]
+    schema = schema_of(model)
     initial = conform(rows, model) if rows is not None else spark.createDataFrame([], schema)
     _write_partitions(initial, path, mode="overwrite")
 
 
-def read_table(spark: SparkSession, path: str, model: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, model: str | T.StructType) -> DataFrame:
     """Every row of a stored table; an absent table reads as empty."""
-    schema = RESULT_SCHEMAS[check_model(model)]
+    schema = schema_of(model)
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return conform(spark.read.schema(schema).parquet(path), model)
@@ -72,7 +77,7 @@ def check_incoming(incoming: DataFrame) -> list:
     return sorted(summary["days"])
 
 
-def stage_upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str, stage: str) -> list:
+def stage_upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str | T.StructType, stage: str) -> list:
     """Compute the merged partitions of a load and write them to ``stage``.
 
     Returns the load's days. The stage is complete once its marker exists.
@@ -80,7 +85,7 @@ def stage_upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str
     incoming = conform(incoming, model)
     days = check_incoming(incoming)
     if not days:
-        _write_partitions(spark.createDataFrame([], RESULT_SCHEMAS[model]), stage, mode="overwrite")
+        _write_partitions(spark.createDataFrame([], schema_of(model)), stage, mode="overwrite")
     else:
         current = read_table(spark, path, model).where(F.col("date").isin(days))
         kept = current.join(incoming.select(*KEY), KEY, "left_anti")
@@ -89,7 +94,7 @@ def stage_upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str
     return days
 
 
-def apply_stage(spark: SparkSession, path: str, model: str, stage: str) -> None:
+def apply_stage(spark: SparkSession, path: str, model: str | T.StructType, stage: str) -> None:
     """Replace the table's partitions of a complete stage with the staged rows."""
     if not fs.exists(spark, join_path(stage, STAGE_DONE)):
         raise RuntimeError(f"Stage {stage} is incomplete")
@@ -98,7 +103,7 @@ def apply_stage(spark: SparkSession, path: str, model: str, stage: str) -> None:
     _write_partitions(staged, path, mode="overwrite", dynamic=True)
 
 
-def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str, stage: str) -> None:
+def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str | T.StructType, stage: str) -> None:
     """Upsert ``incoming`` into the table at ``path`` by key.
 
     ``stage`` is a folder for this load alone. When it already holds a
@@ -111,6 +116,18 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str, stag
     apply_stage(spark, path, model, stage)
 
 
+def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T.StructType, stage: str) -> None:
+    """Replace whole date partitions of a table with ``rows``, through a complete stage.
+
+    Unlike ``upsert``, stored keys of those days that ``rows`` lacks are dropped.
+    """
+    create_table(spark, path, model)
+    if not fs.exists(spark, join_path(stage, STAGE_DONE)):
+        _write_partitions(conform(rows, model), stage, mode="overwrite")
+        fs.write_text(spark, join_path(stage, STAGE_DONE), "")
+    apply_stage(spark, path, model, stage)
+
+
 def _write_partitions(df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
     # Range partitioning by (date, advertiser) gives each file a contiguous
     # advertiser range within its day, so Parquet statistics skip row groups
