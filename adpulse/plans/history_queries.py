@@ -164,6 +164,15 @@ def model_matches_by_advertiser(spark: SparkSession, data_dir: str) -> DataFrame
     return stats.model_matches_by(_ctr(spark, data_dir), _product(spark, data_dir), "advertiser_id")
 
 
+STATS_ROUTE_SQL = (
+    f"WITH {_SETS}, c AS (SELECT advertiser_id, CAST(count(*) FILTER (WHERE changed) AS BIGINT) AS changes "
+    "FROM pairs GROUP BY advertiser_id), t AS (SELECT * FROM c ORDER BY changes DESC, advertiser_id LIMIT 5) "
+    f"SELECT ({TOTAL_ADVERTISERS_SQL}) AS total_advertisers, "
+    "(SELECT coalesce(list({'advertiser_id': advertiser_id, 'changes': changes} "
+    "ORDER BY changes DESC, advertiser_id), []) FROM t) AS top_changers, "
+    f"({MODEL_MATCHES_SQL}) AS model_matches")
+
+
 def stats_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """One statistics record: advertiser total, top five changers, model matches."""
     return stats.stats(_ctr(spark, data_dir), _product(spark, data_dir))

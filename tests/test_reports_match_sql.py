@@ -71,6 +71,9 @@ CASES = {
                          "model string, position int, date date, product_id string, click int, impression int, "
                          "ctr double, views int"),
     "all_histories": (hq.all_histories, hq.ALL_HISTORIES_SQL, f"advertiser_id string, history {HISTORY}"),
+    "stats_route": (hq.stats_route, hq.STATS_ROUTE_SQL,
+                    "total_advertisers bigint, top_changers array<struct<advertiser_id:string,changes:bigint>>, "
+                    "model_matches bigint"),
     "stale_recommendations": (hq.stale_recommendations, hq.STALE_RECOMMENDATIONS_SQL,
                               "model string, advertiser_id string, last_date date"),
     "history_gaps": (hq.history_gaps, hq.HISTORY_GAPS_SQL, "model string, advertiser_id string, date date"),
