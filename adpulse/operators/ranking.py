@@ -83,24 +83,30 @@ def rank_ctr(counts: DataFrame, universe: DataFrame, k: int = TOP_K) -> DataFram
 
     Up to ``k`` products with positive CTR per pair; a pair with none gets
     one placeholder row ``('-', 0, 0, 0.0)``, even if it had impressions.
-    The first-ranked row marks a covered pair, so no extra distinct is needed.
+
+    Each pair adds one filler row that sorts after every product, so the
+    same window that ranks the products also finds the pairs without any:
+    their filler comes first. One shuffle serves both, with no join and no
+    second pass over the counts.
     """
-    ranked = rank_within_day(positive_ctr(counts), "ctr", k)
-    products = ranked.select(
-        "date", "advertiser_id", "product_id",
-        F.col("click").cast("int").alias("click"),
-        F.col("impression").cast("int").alias("impression"),
-        "ctr",
-    )
-    covered = ranked.where(F.col("rank") == 1).select(*DAY_GROUP)
-    placeholders = universe.join(covered, DAY_GROUP, "left_anti").select(
+    products = positive_ctr(counts).select(
+        *KEY, F.col("click").cast("bigint").alias("click"), F.col("impression").cast("bigint").alias("impression"),
+        "ctr", F.lit(False).alias("filler"))
+    fillers = universe.select(
+        "date", "advertiser_id", F.lit(None).cast("string").alias("product_id"),
+        F.lit(None).cast("bigint").alias("click"), F.lit(None).cast("bigint").alias("impression"),
+        F.lit(None).cast("double").alias("ctr"), F.lit(True).alias("filler"))
+    window = Window.partitionBy(*DAY_GROUP).orderBy(F.asc("filler"), F.desc("ctr"), F.asc("product_id"))
+    ranked = products.unionByName(fillers).withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+    kept = ranked.where(~F.col("filler") | (F.col("rank") == 1))
+    filler = F.col("filler")
+    return kept.select(
         "date", "advertiser_id",
-        F.lit(PLACEHOLDER).alias("product_id"),
-        F.lit(0).alias("click"),
-        F.lit(0).alias("impression"),
-        F.lit(0.0).alias("ctr"),
+        F.when(filler, F.lit(PLACEHOLDER)).otherwise(F.col("product_id")).alias("product_id"),
+        F.when(filler, F.lit(0)).otherwise(F.col("click")).cast("int").alias("click"),
+        F.when(filler, F.lit(0)).otherwise(F.col("impression")).cast("int").alias("impression"),
+        F.when(filler, F.lit(0.0)).otherwise(F.col("ctr")).alias("ctr"),
     )
-    return products.unionByName(placeholders)
 
 
 def top_ctr(ads: DataFrame, advertiser_ids: DataFrame, start: dt.date | str,

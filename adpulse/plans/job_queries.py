@@ -187,14 +187,16 @@ def _upsert_days(spark: SparkSession, data_dir: str, model: str, name: str) -> D
     layout = _layout(spark, data_dir, name)
     ids = tables.advertiser_ids(spark, data_dir)
     first, last = min(UPSERT_DAYS), max(UPSERT_DAYS)
+    if model == TOP_CTR:
+        ranked = top_ctr(filter_log(tables.ads_views(spark, data_dir), ids, first, last), ids, first, last)
+    else:
+        ranked = top_product(filter_log(tables.product_views(spark, data_dir), ids, first, last))
+    # The three days are ranked in one pass and written once; each load reads its day back.
+    ranked_path = join_path(layout.root, "ranked")
+    results.create_table(spark, ranked_path, model, ranked)
     for i, day in enumerate([*UPSERT_DAYS, UPSERT_REPEAT_DAY]):
-        if model == TOP_CTR:
-            ads = filter_log(tables.ads_views(spark, data_dir), ids, first, last)
-            ranked = top_ctr(ads, ids, first, last)
-        else:
-            ranked = top_product(filter_log(tables.product_views(spark, data_dir), ids, first, last))
-        results.upsert(spark, ranked.where(F.col("date") == F.lit(day)), layout.table(model), model,
-                       join_path(layout.root, f"stage-{i}"))
+        incoming = results.read_table(spark, ranked_path, model).where(F.col("date") == F.lit(day))
+        results.upsert(spark, incoming, layout.table(model), model, join_path(layout.root, f"stage-{i}"))
     return results.read_table(spark, layout.table(model), model)
 
 

@@ -129,10 +129,11 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T
 
 
 def _write_partitions(df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-    # Range partitioning by (date, advertiser) gives each file a contiguous
-    # advertiser range within its day, so Parquet statistics skip row groups
-    # in per-advertiser lookups, and no day lands in a single task.
-    writer = (df.repartitionByRange("date", "advertiser_id")
+    # Hashing on (date, advertiser) spreads a large day over several tasks,
+    # and adaptive execution merges the partitions of a small one, so a day
+    # is written as a few files of sensible size. Sorting by advertiser within
+    # each file lets Parquet statistics skip row groups in lookups.
+    writer = (df.repartition("date", "advertiser_id")
               .sortWithinPartitions("date", "advertiser_id", "product_id")
               .write.mode(mode))
     if dynamic:

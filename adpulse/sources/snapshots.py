@@ -45,7 +45,7 @@ def write_snapshots(results: DataFrame, root: str, model: str, days: list[dt.dat
     try:
         present = {r[0] for r in rows.select("date").distinct().collect()}
         (rows.select("date", *value_columns)
-            .repartitionByRange("date", "advertiser_id")
+            .repartition("date", "advertiser_id")
             .sortWithinPartitions("date", "advertiser_id", "product_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

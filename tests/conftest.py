@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "adpulse-tests", master="local[4]", shuffle_partitions=8,
         checkpoint_dir=str(tmp_path_factory.mktemp("shared")),
-        extra={"spark.driver.memory": "4g"},
+        extra={"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
