@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.schemas import TOP_CHANGERS
+from adpulse.schemas import PLACEHOLDER, TOP_CHANGERS
 
 
 def daily_product_sets(results: DataFrame) -> DataFrame:
@@ -60,3 +60,22 @@ def churn_by_day(top_ctr: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("advertisers"),
         F.count_if("changed").alias("changed"),
     )
+
+
+def recommendation_streaks(results: DataFrame, model: str) -> DataFrame:
+    """Per advertiser and real product: days recommended, longest run of consecutive days, first and last day.
+
+    Gaps and islands: within one (advertiser, product), the date minus its
+    row number is constant along a run of consecutive days. A group is one
+    product's stored days, so it is bounded by the history length.
+    """
+    days = results.where(F.col("product_id") != PLACEHOLDER).select("advertiser_id", "product_id", "date")
+    order = Window.partitionBy("advertiser_id", "product_id").orderBy("date")
+    islands = days.withColumn("island", F.date_sub(F.col("date"), F.row_number().over(order)))
+    runs = islands.groupBy("advertiser_id", "product_id", "island").agg(
+        F.count(F.lit(1)).alias("run"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return runs.groupBy("advertiser_id", "product_id").agg(
+        F.sum("run").alias("days"), F.max("run").alias("longest_streak"),
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+    ).select(F.lit(model).alias("model"), "advertiser_id", "product_id", "days", "longest_streak",
+             "first_date", "last_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.changes import top_changers
 from adpulse.operators.serving import stored_advertisers
-from adpulse.schemas import KEY, TOP_CHANGERS
+from adpulse.schemas import KEY, PLACEHOLDER, TOP_CHANGERS
 
 
 def total_advertisers(top_ctr: DataFrame, top_product: DataFrame) -> DataFrame:
@@ -85,3 +85,24 @@ def stats(top_ctr: DataFrame, top_product: DataFrame, n: int = TOP_CHANGERS) ->
         F.first("top_changers", ignorenulls=True).alias("top_changers"),
         F.max("model_matches").alias("model_matches"),
     )
+
+
+def model_agreement(top_ctr: DataFrame, top_product: DataFrame) -> DataFrame:
+    """Per advertiser-day of either table: each model's real products, the shared ones, and their Jaccard.
+
+    Both tables are tagged and aggregated by key once, so a key stored by both
+    models is seen as one group of two rows; no join. ``jaccard`` is null
+    when neither model has a real product that day.
+    """
+    ctr_keys = top_ctr.select(*KEY, F.lit(1).alias("in_ctr"), F.lit(0).alias("in_product"))
+    product_keys = top_product.select(*KEY, F.lit(0).alias("in_ctr"), F.lit(1).alias("in_product"))
+    per_key = ctr_keys.unionByName(product_keys).groupBy(*KEY).agg(
+        F.max("in_ctr").alias("in_ctr"), F.max("in_product").alias("in_product"))
+    real = F.col("product_id") != PLACEHOLDER
+    per_day = per_key.groupBy("date", "advertiser_id").agg(
+        F.count_if(real & (F.col("in_ctr") == 1)).alias("ctr_products"),
+        F.count_if(real & (F.col("in_product") == 1)).alias("product_products"),
+        F.count_if(real & (F.col("in_ctr") == 1) & (F.col("in_product") == 1)).alias("shared"),
+    )
+    union = F.col("ctr_products") + F.col("product_products") - F.col("shared")
+    return per_day.withColumn("jaccard", F.when(union > 0, F.col("shared") / union))

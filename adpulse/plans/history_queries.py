@@ -309,3 +309,45 @@ def result_table_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored advertiser-days a fresh load could not produce; reported, never repaired."""
     return audits.shape_anomalies(_ctr(spark, data_dir), TOP_CTR).unionByName(
         audits.shape_anomalies(_product(spark, data_dir), TOP_PRODUCT))
+
+
+# --- Stability and agreement -------------------------------------------------------------------------
+
+def _streaks_sql(model: str, table: str) -> str:
+    return (f"SELECT '{model}' AS model, advertiser_id, product_id, CAST(sum(n) AS BIGINT) AS days, "
+            "CAST(max(n) AS BIGINT) AS longest_streak, min(lo) AS first_date, max(hi) AS last_date FROM "
+            "(SELECT advertiser_id, product_id, count(*) AS n, min(date) AS lo, max(date) AS hi FROM "
+            "(SELECT advertiser_id, product_id, date, date - CAST(row_number() OVER (PARTITION BY advertiser_id, "
+            f"product_id ORDER BY date) AS INTEGER) AS island FROM {table} WHERE product_id <> '-') "
+            "GROUP BY advertiser_id, product_id, island) GROUP BY advertiser_id, product_id")
+
+
+RECOMMENDATION_STREAKS_SQL = (f"{_streaks_sql('TOP_CTR', 'topctr_results')} UNION ALL "
+                              f"{_streaks_sql('TOP_PRODUCT', 'topproduct_results')}")
+
+
+def recommendation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, advertiser and product: days recommended and the longest run of consecutive days."""
+    return changes.recommendation_streaks(_ctr(spark, data_dir), TOP_CTR).unionByName(
+        changes.recommendation_streaks(_product(spark, data_dir), TOP_PRODUCT))
+
+
+MODEL_AGREEMENT_SQL = (
+    "WITH days AS (SELECT date, advertiser_id FROM topctr_results UNION "
+    "SELECT date, advertiser_id FROM topproduct_results), "
+    "c AS (SELECT * FROM topctr_results WHERE product_id <> '-'), "
+    "p AS (SELECT * FROM topproduct_results WHERE product_id <> '-'), "
+    "n AS (SELECT d.date, d.advertiser_id, "
+    "(SELECT count(*) FROM c WHERE c.date = d.date AND c.advertiser_id = d.advertiser_id) AS ctr_products, "
+    "(SELECT count(*) FROM p WHERE p.date = d.date AND p.advertiser_id = d.advertiser_id) AS product_products, "
+    "(SELECT count(*) FROM c JOIN p USING (date, advertiser_id, product_id) "
+    "WHERE c.date = d.date AND c.advertiser_id = d.advertiser_id) AS shared FROM days d) "
+    "SELECT date, advertiser_id, CAST(ctr_products AS BIGINT) AS ctr_products, "
+    "CAST(product_products AS BIGINT) AS product_products, CAST(shared AS BIGINT) AS shared, "
+    "CASE WHEN ctr_products + product_products - shared > 0 "
+    "THEN shared::DOUBLE / (ctr_products + product_products - shared) END AS jaccard FROM n")
+
+
+def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser-day: each model's real products, the shared ones, and their Jaccard overlap."""
+    return stats.model_agreement(_ctr(spark, data_dir), _product(spark, data_dir))

@@ -74,6 +74,12 @@ CASES = {
     "stats_route": (hq.stats_route, hq.STATS_ROUTE_SQL,
                     "total_advertisers bigint, top_changers array<struct<advertiser_id:string,changes:bigint>>, "
                     "model_matches bigint"),
+    "recommendation_streaks": (hq.recommendation_streaks, hq.RECOMMENDATION_STREAKS_SQL,
+                               "model string, advertiser_id string, product_id string, days bigint, "
+                               "longest_streak bigint, first_date date, last_date date"),
+    "model_agreement": (hq.model_agreement, hq.MODEL_AGREEMENT_SQL,
+                        "date date, advertiser_id string, ctr_products bigint, product_products bigint, "
+                        "shared bigint, jaccard double"),
     "stale_recommendations": (hq.stale_recommendations, hq.STALE_RECOMMENDATIONS_SQL,
                               "model string, advertiser_id string, last_date date"),
     "history_gaps": (hq.history_gaps, hq.HISTORY_GAPS_SQL, "model string, advertiser_id string, date date"),
