@@ -3,8 +3,8 @@
 Steps, in order, each one a Spark job that replaces or upserts and never
 appends, so any step can be run again:
 
-1. ``filter``: write the run date's filtered ad and view logs as CSV,
-   replacing the previous ones, every input column kept.
+1. ``filter``: write the run date's filtered ad and view logs (Parquet or
+   headered CSV), replacing the previous ones, every input column kept.
 2. ``rank_top_ctr`` / ``rank_top_product``: read a filtered log back, rank
    it, and write the model's dated snapshot, replacing only that day.
 3. ``load_top_ctr`` / ``load_top_product``: read the snapshot back and
@@ -51,11 +51,14 @@ class Layout:
 
     ``root`` holds the filtered logs, the snapshots and the run state;
     ``top_ctr_table`` and ``top_product_table`` are the stored tables.
+    ``filtered_format`` is ``parquet`` (the default, columnar and splittable)
+    or ``csv`` (headered text, every column as text).
     """
 
     root: str
     top_ctr_table: str
     top_product_table: str
+    filtered_format: str = "parquet"
 
     @property
     def filtered(self) -> str:
@@ -143,13 +146,21 @@ class DailyJob:
     def write_filtered_logs(self) -> None:
         """Replace the filtered ad and view logs with the requested days' rows."""
         for name, log in (("ads_views", self.ads_views), ("product_views", self.product_views)):
-            write_text_csv(filter_log(log, self.advertiser_ids, self.start, self.end),
-                           join_path(self.layout.filtered, name))
+            rows = filter_log(log, self.advertiser_ids, self.start, self.end)
+            path = join_path(self.layout.filtered, name)
+            if self.layout.filtered_format == "csv":
+                write_text_csv(rows, path)
+            else:
+                rows.write.mode("overwrite").parquet(path)
 
     def filtered_log(self, name: str) -> DataFrame:
-        """A filtered log read back by header name, ``date`` as DATE."""
+        """A filtered log read back, columns by name, ``date`` as DATE."""
         columns = ADS_VIEWS_COLUMNS if name == "ads_views" else PRODUCT_VIEWS_COLUMNS
-        log = read_text_csv(self.spark, join_path(self.layout.filtered, name), columns)
+        path = join_path(self.layout.filtered, name)
+        if self.layout.filtered_format == "csv":
+            log = read_text_csv(self.spark, path, columns)
+        else:
+            log = self.spark.read.parquet(path).select(*columns)
         return log.withColumn("date", F.col("date").cast("date"))
 
     def ranking(self, model: str) -> DataFrame:

@@ -100,7 +100,9 @@ def apply_stage(spark: SparkSession, path: str, model: str | T.StructType, stage
         raise RuntimeError(f"Stage {stage} is incomplete")
     create_table(spark, path, model)
     staged = read_table(spark, stage, model)
-    _write_partitions(staged, path, mode="overwrite", dynamic=True)
+    # The staged files are already laid out by day and advertiser, so they are
+    # copied file for file, without another shuffle.
+    _write_partitions(staged, path, mode="overwrite", dynamic=True, shuffle=False)
 
 
 def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str | T.StructType, stage: str) -> None:
@@ -128,14 +130,14 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T
     apply_stage(spark, path, model, stage)
 
 
-def _write_partitions(df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+def _write_partitions(df: DataFrame, path: str, mode: str, dynamic: bool = False, shuffle: bool = True) -> None:
     # Hashing on (date, advertiser) spreads a large day over several tasks,
     # and adaptive execution merges the partitions of a small one, so a day
     # is written as a few files of sensible size. Sorting by advertiser within
     # each file lets Parquet statistics skip row groups in lookups.
-    writer = (df.repartition("date", "advertiser_id")
-              .sortWithinPartitions("date", "advertiser_id", "product_id")
-              .write.mode(mode))
+    if shuffle:
+        df = df.repartition("date", "advertiser_id")
+    writer = df.sortWithinPartitions("date", "advertiser_id", "product_id").write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
