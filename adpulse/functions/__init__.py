@@ -2,7 +2,6 @@
 
 from adpulse.functions.dates import (
     as_date,
-    day_text_bounds,
     day_texts,
     days_between,
     log_day,
@@ -14,7 +13,6 @@ from adpulse.functions.metrics import ctr, days_since_epoch
 __all__ = [
     "as_date",
     "ctr",
-    "day_text_bounds",
     "day_texts",
     "days_between",
     "days_since_epoch",

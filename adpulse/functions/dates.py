@@ -60,17 +60,6 @@ def log_day(column: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"Unsupported log date type {data_type.simpleString()}")
 
 
-def day_text_bounds(start: dt.date, end: dt.date) -> tuple[str, str]:
-    """Inclusive text range that holds every date text on a day in ``[start, end]``.
-
-    Each such text is ``YYYY-MM-DD`` or that plus ``" 00:00:00"``, so it sorts
-    between the first day's date and the last day's midnight date-time. The
-    range is a plain string comparison that reaches the Parquet scan and skips
-    row groups by their statistics before the exact per-row test.
-    """
-    return start.isoformat(), end.isoformat() + MIDNIGHT_SUFFIX
-
-
 def day_texts(day: dt.date) -> list[str]:
     """The only two date texts that mean midnight of ``day``."""
     return [day.isoformat(), day.isoformat() + MIDNIGHT_SUFFIX]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adpulse.functions.dates import as_date, day_text_bounds, day_texts, log_day
+from adpulse.functions.dates import as_date, day_texts, days_between, log_day
 
 
 def active_advertisers(advertiser_ids: DataFrame) -> DataFrame:
@@ -26,19 +26,20 @@ def active_advertisers(advertiser_ids: DataFrame) -> DataFrame:
 def on_days(log: DataFrame, start: dt.date | str, end: dt.date | str | None = None) -> DataFrame:
     """Rows of ``log`` on a day in ``[start, end]``, with ``date`` replaced by that DATE.
 
-    For text dates a pushable string predicate first narrows the scan to
-    texts that can lie in the range; the exact strict parse then decides.
+    For text dates the only texts that mean midnight of a requested day are
+    ``YYYY-MM-DD`` and ``YYYY-MM-DD 00:00:00``, so the filter is membership
+    in that finite set: a hash-set test per row that also reaches the Parquet
+    scan, with no per-row parse. The day is then the first ten characters.
     """
     start = as_date(start)
     end = as_date(end) if end is not None else start
     date_type = log.schema["date"].dataType
     raw = F.col("date")
     if isinstance(date_type, T.StringType):
-        if start == end:
-            log = log.where(raw.isin(day_texts(start)))
-        else:
-            low, high = day_text_bounds(start, end)
-            log = log.where((raw >= F.lit(low)) & (raw <= F.lit(high)))
+        texts = [text for day in days_between(start, end) for text in day_texts(day)]
+        day = F.substring(raw, 1, 10).cast(T.DateType())
+        columns = [day.alias("date") if c == "date" else F.col(c) for c in log.columns]
+        return log.where(raw.isin(texts)).select(*columns)
     day = log_day(raw, date_type)
     columns = [day.alias("date") if c == "date" else F.col(c) for c in log.columns]
     return log.select(*columns).where(F.col("date").between(F.lit(start), F.lit(end)))
