@@ -55,3 +55,22 @@ def shape_anomalies(results: DataFrame, model: str, k: int = TOP_K) -> DataFrame
         (F.col("has_placeholder") & (F.col("rows") > 1)).alias("mixed_placeholder"),
     )
     return flagged.where(F.col("over_limit") | F.col("mixed_placeholder"))
+
+
+def pending_changes(fresh: DataFrame, stored: DataFrame, model: str) -> DataFrame:
+    """Per day of ``fresh``: how many of its keys an upsert would add to or change in ``stored``.
+
+    (model, date, fresh_rows, changed_keys). Stored keys that the fresh
+    ranking lacks do not count, since an upsert keeps them; so once a day's
+    fresh rows are loaded, it shows no change.
+    """
+    values = [c for c in fresh.columns if c not in ("date", "advertiser_id", "product_id")]
+    stored_values = stored.select("date", "advertiser_id", "product_id", F.lit(True).alias("stored"),
+                                  *[F.col(c).alias(f"stored_{c}") for c in values])
+    joined = fresh.join(stored_values, ["date", "advertiser_id", "product_id"], "left")
+    differs = F.col("stored").isNull()
+    for c in values:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"stored_{c}"))
+    return joined.groupBy("date").agg(
+        F.count(F.lit(1)).alias("fresh_rows"), F.count_if(differs).alias("changed_keys"),
+    ).select(F.lit(model).alias("model"), "date", "fresh_rows", "changed_keys")

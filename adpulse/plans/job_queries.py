@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import quality
+from adpulse.operators import audits, quality
 from adpulse.operators.filtering import filter_log
 from adpulse.operators.ranking import top_ctr, top_product
 from adpulse.plans.daily_job import STEPS, DailyJob, Layout, tagged_tables
@@ -240,3 +240,44 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.write.mode("overwrite").partitionBy("log").parquet(folder)
     back = spark.read.parquet(folder)
     return back.select("log", "advertiser_id", "product_id", "type", "date", "reasons")
+
+
+# --- Restating days that changed after they were first ranked -------------------------------------------
+
+def restate_days_with_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the stored days whose ranking changed since they were first ranked.
+
+    A stored day was ranked from the rows that had arrived by then; rows
+    that arrived later (late rows, dated before the rows around them) can
+    change its ranking. Each log day that the stored tables already hold is
+    ranked again from the full logs, and only the days where an upsert of
+    the fresh ranking would add or change a key are loaded. Returns one row
+    per model and restated day: the fresh rows, the keys that changed, and
+    the day's stored rows afterwards.
+    """
+    layout = _layout(spark, data_dir, "restate-late-days")
+    ids = tables.advertiser_ids(spark, data_dir)
+    fresh = {
+        TOP_CTR: top_ctr(filter_log(tables.ads_views(spark, data_dir), ids, LOG_START, LOG_END), ids,
+                         LOG_START, LOG_END),
+        TOP_PRODUCT: top_product(filter_log(tables.product_views(spark, data_dir), ids, LOG_START, LOG_END)),
+    }
+    reports = []
+    for model, rows in fresh.items():
+        stored = results.read_table(spark, layout.table(model), model)
+        stored_days = stored.where(F.col("date").between(F.lit(LOG_START), F.lit(LOG_END))).select("date").distinct()
+        ranked = results.conform(rows, model).join(stored_days, "date", "left_semi")
+        ranked_path = join_path(layout.root, f"fresh-{model}")
+        results.create_table(spark, ranked_path, model, ranked)
+        ranked = results.read_table(spark, ranked_path, model)
+        changes = audits.pending_changes(ranked, stored, model).where(F.col("changed_keys") > 0)
+        changes_path = join_path(layout.root, f"changes-{model}")
+        changes.write.mode("overwrite").parquet(changes_path)
+        changed = spark.read.parquet(changes_path)
+        restated = ranked.join(changed.select("date"), "date", "left_semi")
+        results.upsert(spark, restated, layout.table(model), model, join_path(layout.root, f"stage-{model}"))
+        after = results.read_table(spark, layout.table(model), model).groupBy("date").agg(
+            F.count(F.lit(1)).alias("stored_rows"))
+        reports.append(changed.join(after, "date", "left"))
+    return reports[0].unionByName(reports[1]).select(
+        "model", "date", "fresh_rows", "changed_keys", "stored_rows")

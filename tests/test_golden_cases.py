@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 
 from adpulse.operators import changes, serving, stats
+from adpulse.operators.audits import pending_changes
 from adpulse.operators.filtering import filter_log
 from adpulse.operators.ranking import top_ctr, top_product
 from adpulse.schemas import ADS_VIEWS, ADVERTISER_IDS, PRODUCT_VIEWS, TOP_CTR, TOP_CTR_RESULT, TOP_PRODUCT, TOP_PRODUCT_RESULT
@@ -189,3 +190,17 @@ def test_csv_reads_by_header_and_keeps_text(spark, tmp_path):
         ',z,,007\n', encoding="utf-8")
     rows = [tuple(r) for r in read_text_csv(spark, str(folder), ["advertiser_id", "product_id", "date"]).collect()]
     assert rows == [("NA", "007", "2024-01-10"), (" lead", 'a"b', "2024-01-10"), ("007", None, None)]
+
+
+def test_pending_changes_vanish_once_loaded(spark, tmp_path):
+    stored = spark.createDataFrame([(DAY, "A", "p1", 5), (DAY, "A", "p9", 1), (d("2024-01-09"), "A", "p1", 2)],
+                                   TOP_PRODUCT_RESULT)
+    fresh = spark.createDataFrame([(DAY, "A", "p1", 6), (DAY, "A", "p2", 3), (d("2024-01-09"), "A", "p1", 2)],
+                                  TOP_PRODUCT_RESULT)
+    before = {(r.date, r.changed_keys) for r in pending_changes(fresh, stored, TOP_PRODUCT).collect()}
+    assert before == {(DAY, 2), (d("2024-01-09"), 0)}
+    table = str(tmp_path / "t")
+    results.create_table(spark, table, TOP_PRODUCT, stored)
+    results.upsert(spark, fresh.where(f"date = '{DAY}'"), table, TOP_PRODUCT, str(tmp_path / "s"))
+    after = pending_changes(fresh, results.read_table(spark, table, TOP_PRODUCT), TOP_PRODUCT)
+    assert {r.changed_keys for r in after.collect()} == {0}
