@@ -24,10 +24,6 @@ from adpulse.schemas import LOOKBACK_DAYS, MODELS, SCORE_COLUMN, TOP_CTR, TOP_PR
 
 CTR_ITEM = ["date", "product_id", "click", "impression", "ctr"]
 PRODUCT_ITEM = ["date", "product_id", "views"]
-HISTORY_TYPE = (
-    "struct<TOP_CTR: array<struct<date: date, product_id: string, click: int, impression: int, ctr: double>>, "
-    "TOP_PRODUCT: array<struct<date: date, product_id: string, views: int>>>"
-)
 
 
 def _by_score(score: Column) -> Column:

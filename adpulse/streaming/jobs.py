@@ -76,7 +76,9 @@ class StreamLayout:
         return join_path(self.root, "checkpoints", name)
 
     def stage(self, name: str, batch_id: int | str, table: str) -> str:
-        return join_path(self.root, "stages", name, f"batch-{batch_id}", table)
+        # Inside the stream's checkpoint: batch ids are only meaningful with
+        # the checkpoint that numbered them, so resetting one resets both.
+        return join_path(self.checkpoint(name), "_stages", f"batch-{batch_id}", table)
 
 
 class StreamingRankings:
@@ -150,7 +152,7 @@ class StreamingRankings:
         without log rows, so those days are written up front; days that
         then receive rows are re-ranked by their batches.
         """
-        marker = join_path(self.layout.root, "seeded.done")
+        marker = join_path(self.layout.checkpoint("ads_views"), "_stages", "seeded.done")
         if fs.exists(self.spark, marker):
             return
         self._rank_days(TOP_CTR, days_between(self.start, self.end), "seed")
@@ -199,15 +201,14 @@ class StreamingRankings:
         return results.read_table(self.spark, self.layout.rankings(model), model)
 
 
-def stream_upserts(spark: SparkSession, stream: DataFrame, table: str, model: str, checkpoint: str,
-                   stages: str) -> None:
+def stream_upserts(spark: SparkSession, stream: DataFrame, table: str, model: str, checkpoint: str) -> None:
     """Upsert every batch of a stream of result rows into a stored table, then stop.
 
-    Each batch goes through a stage named by its batch id, so a batch
-    replayed after a stop is applied once.
+    Each batch goes through a stage named by its batch id inside the
+    checkpoint, so a batch replayed after a stop is applied once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        results.upsert(spark, batch, table, model, join_path(stages, f"batch-{batch_id}"))
+        results.upsert(spark, batch, table, model, join_path(checkpoint, "_stages", f"batch-{batch_id}"))
 
     results.create_table(spark, table, model)
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
