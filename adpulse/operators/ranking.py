@@ -56,6 +56,30 @@ def rank_within_day(scored: DataFrame, score: str, k: int | None = TOP_K, rank:
     return ranked.where(F.col(rank) <= k) if k is not None else ranked
 
 
+def full_rank_within_day(scored: DataFrame, score: str, rank: str = "rank") -> DataFrame:
+    """Every product's position within its advertiser-day, with no cut, for groups of any size.
+
+    A window over (date, advertiser) would put a hot advertiser's whole day
+    into one task. Instead the rows are range-partitioned by the full sort
+    order, so a large group spans several partitions in order. Each
+    partition numbers its part of each group, and a group's offset in a
+    partition is the size of its parts in earlier partitions, taken from a
+    small table of part sizes: (group, partition) pairs, bounded by groups
+    plus partitions. The join back is keyed by partition too, so it stays
+    balanced however large a group is.
+    """
+    order = [F.col("date"), F.col("advertiser_id"), F.desc(score), F.asc("product_id")]
+    placed = scored.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    local = Window.partitionBy("part", *DAY_GROUP).orderBy(F.desc(score), F.asc("product_id"))
+    numbered = placed.withColumn("local_rank", F.row_number().over(local))
+    sizes = numbered.groupBy(*DAY_GROUP, "part").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy(*DAY_GROUP).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*DAY_GROUP, "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    ranked = numbered.join(offsets, [*DAY_GROUP, "part"])
+    return ranked.withColumn(rank, (F.col("local_rank") + F.col("offset")).cast("int")).drop(
+        "part", "local_rank", "offset")
+
+
 def positive_ctr(counts: DataFrame) -> DataFrame:
     """Products whose CTR is above 0, so with both a click and an impression."""
     return counts.where(F.col("ctr") > 0)

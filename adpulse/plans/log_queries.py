@@ -16,8 +16,8 @@ from adpulse.operators import quality
 from adpulse.operators.filtering import filter_log
 from adpulse.operators.ranking import (
     event_counts,
+    full_rank_within_day,
     positive_ctr,
-    rank_within_day,
     top_ctr,
     top_product,
     view_counts,
@@ -152,7 +152,8 @@ POSITIVE_CTR_PRODUCTS_SQL = (
 
 def positive_ctr_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with positive CTR per advertiser and day, with its full rank (no cut)."""
-    return rank_within_day(positive_ctr(event_counts(_ads(spark, data_dir))), "ctr", k=None)
+    ranked = full_rank_within_day(positive_ctr(event_counts(_ads(spark, data_dir))), "ctr")
+    return ranked.select("date", "advertiser_id", "product_id", "click", "impression", "ctr", "rank")
 
 
 TOP_CTR_RANGE_SQL = f"{_TOP_CTR_BODY} SELECT * FROM top"

@@ -204,3 +204,27 @@ def test_pending_changes_vanish_once_loaded(spark, tmp_path):
     results.upsert(spark, fresh.where(f"date = '{DAY}'"), table, TOP_PRODUCT, str(tmp_path / "s"))
     after = pending_changes(fresh, results.read_table(spark, table, TOP_PRODUCT), TOP_PRODUCT)
     assert {r.changed_keys for r in after.collect()} == {0}
+
+
+def test_full_rank_splits_a_hot_group_and_matches_the_window(spark):
+    from pyspark.sql import functions as F
+
+    from adpulse.operators.ranking import full_rank_within_day, rank_within_day
+
+    # Made-up scores: one advertiser-day with thousands of products, with ties, beside small ones.
+    hot = spark.range(6000).select(F.lit(DAY).alias("date"), F.lit("HOT").alias("advertiser_id"),
+                                   F.format_string("p%05d", "id").alias("product_id"),
+                                   ((F.col("id") * 7919) % 97 / 10.0).alias("ctr"))
+    small = spark.range(30).select(F.lit(DAY).alias("date"), (F.col("id") % 3).cast("string").alias("advertiser_id"),
+                                   F.col("id").cast("string").alias("product_id"), (F.col("id") % 4).cast("double").alias("ctr"))
+    scored = hot.unionByName(small)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = scored.repartitionByRange("date", "advertiser_id", F.desc("ctr"), "product_id")
+        parts = placed.where(F.col("advertiser_id") == "HOT").select(F.spark_partition_id()).distinct().count()
+        full = {tuple(r) for r in full_rank_within_day(scored, "ctr").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    window = {tuple(r) for r in rank_within_day(scored, "ctr", k=None).collect()}
+    assert parts > 1
+    assert full == window
