@@ -75,7 +75,7 @@ def daily_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctr_sets.unionByName(product_sets)
 
 
-# The oracle pairs each day with the next by a self-join instead of a window.
+# The SQL statements pair each day with the next by a self-join instead of a window.
 _SETS = ("sets AS (SELECT advertiser_id, date, list(product_id ORDER BY product_id) AS products "
          "FROM topctr_results GROUP BY advertiser_id, date), "
          "pairs AS (SELECT s.advertiser_id, s.date, s.products, n.products AS next_products, "

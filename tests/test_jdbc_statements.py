@@ -7,7 +7,7 @@ from adpulse.sources.jdbc import create_table_sql, merge_sql
 
 
 def test_create_table_has_primary_key_and_types():
-    ddl = create_table_sql("resultados", TOP_CTR)
+    ddl = create_table_sql("top_ctr_results", TOP_CTR)
     assert 'PRIMARY KEY ("date", "advertiser_id", "product_id")' in ddl
     assert '"advertiser_id" VARCHAR(255) NOT NULL' in ddl
     assert '"ctr" DOUBLE PRECISION' in ddl and '"click" INT' in ddl
