@@ -131,12 +131,12 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T
 
 
 def _write_partitions(df: DataFrame, path: str, mode: str, dynamic: bool = False, shuffle: bool = True) -> None:
-    # Hashing on (date, advertiser) spreads a large day over several tasks,
-    # and adaptive execution merges the partitions of a small one, so a day
-    # is written as a few files of sensible size. Sorting by advertiser within
-    # each file lets Parquet statistics skip row groups in lookups.
+    # Range partitioning by (date, advertiser) gives each task a contiguous
+    # slice of the sort order: a large day spans several tasks, small days
+    # share one, so there are about as many files as tasks plus days, and
+    # each file covers an advertiser range that Parquet statistics can skip.
     if shuffle:
-        df = df.repartition("date", "advertiser_id")
+        df = df.repartitionByRange("date", "advertiser_id")
     writer = df.sortWithinPartitions("date", "advertiser_id", "product_id").write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
