@@ -85,11 +85,11 @@ QUARANTINE_BAD_ROWS_SQL = (
     "SELECT * FROM a WHERE len(reasons) > 0")
 
 
-def _layout(spark: SparkSession, data_dir: str, name: str) -> Layout:
-    """A fresh job folder whose stored tables start as copies of the data folder's."""
+def _layout(spark: SparkSession, data_dir: str, name: str, models=(TOP_CTR, TOP_PRODUCT)) -> Layout:
+    """A fresh job folder whose stored tables of ``models`` start as copies of the data folder's."""
     root = new_work_dir(spark, name)
     layout = Layout(root, join_path(root, "topctr_results"), join_path(root, "topproduct_results"))
-    for model in (TOP_CTR, TOP_PRODUCT):
+    for model in models:
         results.create_table(spark, layout.table(model), model, tables.stored_results(spark, data_dir, model))
     return layout
 
@@ -137,7 +137,7 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the run date's filtered logs; their rows read back, tagged by log."""
-    job = _job(spark, data_dir, _layout(spark, data_dir, "filter-logs"), RUN_DATE)
+    job = _job(spark, data_dir, _layout(spark, data_dir, "filter-logs", models=()), RUN_DATE)
     job.write_filtered_logs()
     ads = job.filtered_log("ads_views").select(F.lit("ads_views").alias("log"), "*")
     views = job.filtered_log("product_views").select(
@@ -147,7 +147,7 @@ def filter_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rank_job(spark: SparkSession, data_dir: str, model: str, name: str) -> DataFrame:
-    job = _job(spark, data_dir, _layout(spark, data_dir, name), RUN_DATE)
+    job = _job(spark, data_dir, _layout(spark, data_dir, name, models=()), RUN_DATE)
     job.write_filtered_logs()
     job.rank_and_snapshot(model)
     return snapshots.read_snapshots(spark, job.layout.snapshots, model, [RUN_DATE])
@@ -164,7 +164,7 @@ def top_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_job(spark: SparkSession, data_dir: str, model: str, name: str) -> DataFrame:
-    job = _job(spark, data_dir, _layout(spark, data_dir, name), RUN_DATE)
+    job = _job(spark, data_dir, _layout(spark, data_dir, name, models=(model,)), RUN_DATE)
     job.write_filtered_logs()
     job.rank_and_snapshot(model)
     job.load(model, [RUN_DATE], join_path(job.layout.state(job.run_id), f"load_{model}.stage"))
@@ -184,7 +184,7 @@ def load_top_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Upserts, snapshots and round trips -------------------------------------------------------------
 
 def _upsert_days(spark: SparkSession, data_dir: str, model: str, name: str) -> DataFrame:
-    layout = _layout(spark, data_dir, name)
+    layout = _layout(spark, data_dir, name, models=(model,))
     ids = tables.advertiser_ids(spark, data_dir)
     first, last = min(UPSERT_DAYS), max(UPSERT_DAYS)
     if model == TOP_CTR:
