@@ -40,7 +40,7 @@ from adpulse.schemas import (
 )
 from adpulse.session import join_path
 from adpulse.sources import fs, results, snapshots
-from adpulse.sources.csv_logs import read_text_csv, write_text_csv
+from adpulse.sources.csv_logs import READ_OPTIONS, read_text_csv, write_text_csv
 
 STEPS = ["filter", "rank_top_ctr", "rank_top_product", "load_top_ctr", "load_top_product"]
 
@@ -83,8 +83,8 @@ class DailyJob:
                  end_date: dt.date | str | None = None, run_id: str | None = None,
                  days_per_load: int | None = None, k: int = 20) -> None:
         self.spark = spark
-        self.ads_views = ads_views.select(*ADS_VIEWS_COLUMNS)
-        self.product_views = product_views.select(*PRODUCT_VIEWS_COLUMNS)
+        self.ads_views = ads_views
+        self.product_views = product_views
         self.advertiser_ids = advertiser_ids.select("advertiser_id")
         self.layout = layout
         self.start = as_date(run_date) if run_date is not None else dt.date.today()
@@ -163,6 +163,13 @@ class DailyJob:
             log = self.spark.read.parquet(path).select(*columns)
         return log.withColumn("date", F.col("date").cast("date"))
 
+    def filtered_rows(self, name: str) -> DataFrame:
+        """A filtered log read back with every column it was written with."""
+        path = join_path(self.layout.filtered, name)
+        if self.layout.filtered_format == "csv":
+            return self.spark.read.options(**READ_OPTIONS).csv(path)
+        return self.spark.read.parquet(path)
+
     def ranking(self, model: str) -> DataFrame:
         """The model's rows for the requested days, from the filtered logs."""
         if model == TOP_CTR:

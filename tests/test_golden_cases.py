@@ -228,3 +228,30 @@ def test_full_rank_splits_a_hot_group_and_matches_the_window(spark):
     window = {tuple(r) for r in rank_within_day(scored, "ctr", k=None).collect()}
     assert parts > 1
     assert full == window
+
+
+def test_daily_job_keeps_columns_resumes_and_loads(spark, g1, tmp_path):
+    from pyspark.sql import functions as F
+
+    from adpulse.plans.daily_job import DailyJob, Layout
+
+    ids, ads, views = g1
+    root = str(tmp_path / "job")
+    layout = Layout(root, f"{root}/top_ctr", f"{root}/top_product")
+    ads = ads.withColumn("campaign", F.lit("spring"))
+
+    def job() -> DailyJob:
+        return DailyJob(spark, ads, views, ids, layout, run_date=DAY)
+
+    job().run(until="rank_top_ctr")
+    assert not job().is_done("load_top_ctr")
+    job().run()
+    job().run()
+    assert "campaign" in job().filtered_rows("ads_views").columns
+    ctr_rows = {tuple(r) for r in job().stored(TOP_CTR).collect()}
+    assert ctr_rows == {
+        (DAY, "A", "p2", 2, 1, 2.0), (DAY, "A", "p1", 1, 4, 0.25),
+        (DAY, "B", "-", 0, 0, 0.0), (DAY, "C", "-", 0, 0, 0.0), (DAY, "D", "-", 0, 0, 0.0),
+    }
+    product_rows = {tuple(r) for r in job().stored(TOP_PRODUCT).collect()}
+    assert product_rows == {(DAY, "A", "p1", 3), (DAY, "A", "p4", 3), (DAY, "B", "-", 0), (DAY, "C", "p9", 1)}
