@@ -162,3 +162,11 @@ def all_histories(top_ctr: DataFrame, top_product: DataFrame, day: dt.date | str
         F.collect_list(product_item).alias("product_items"),
     )
     return lists.select("advertiser_id", _history_struct(F.col("ctr_items"), F.col("product_items")).alias("history"))
+
+
+def as_documents(records: DataFrame) -> DataFrame:
+    """Each record as one JSON document (``document`` STRING), as a serving response body.
+
+    Dates render as ``YYYY-MM-DD``; nested lists keep their order.
+    """
+    return records.select(F.to_json(F.struct(*records.columns), {"dateFormat": "yyyy-MM-dd"}).alias("document"))

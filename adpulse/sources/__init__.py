@@ -1,0 +1 @@
+"""Inputs and outputs: Parquet tables, CSV logs, dated snapshots, upserted result tables and JDBC."""

@@ -255,3 +255,17 @@ def test_daily_job_keeps_columns_resumes_and_loads(spark, g1, tmp_path):
     }
     product_rows = {tuple(r) for r in job().stored(TOP_PRODUCT).collect()}
     assert product_rows == {(DAY, "A", "p1", 3), (DAY, "A", "p4", 3), (DAY, "B", "-", 0), (DAY, "C", "p9", 1)}
+
+
+def test_records_render_as_json_documents(g3):
+    import json
+
+    ctr_df, product_df = g3
+    stats_doc = json.loads(serving.as_documents(stats.stats(ctr_df, product_df)).first().document)
+    assert stats_doc == {"total_advertisers": 4, "model_matches": 2, "top_changers": [
+        {"advertiser_id": "C", "changes": 3}, {"advertiser_id": "A", "changes": 2}, {"advertiser_id": "B", "changes": 1}]}
+    rec = json.loads(serving.as_documents(serving.recommendations(ctr_df, TOP_CTR, "A", DAY)).first().document)
+    assert rec == {"advertiser_id": "A", "model": "TOP_CTR", "date": "2024-01-10", "recommendations": ["p3", "p1"]}
+    hist = json.loads(serving.as_documents(serving.history(ctr_df, product_df, "C", DAY)).first().document)
+    assert [x["date"] for x in hist["history"]["TOP_CTR"]] == ["2024-01-12", "2024-01-10", "2024-01-03"]
+    assert hist["history"]["TOP_PRODUCT"] == []
