@@ -18,3 +18,19 @@ def test_merge_updates_values_and_inserts_new_keys():
     assert sql.startswith("MERGE INTO t_target t USING t_staging s ON ")
     assert 'WHEN MATCHED THEN UPDATE SET "views" = s."views"' in sql
     assert 'INSERT ("date", "advertiser_id", "product_id", "views")' in sql
+
+
+def test_statements_upsert_in_an_in_process_sql_engine():
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(create_table_sql("target", TOP_PRODUCT))
+    con.execute(create_table_sql("staging", TOP_PRODUCT))
+    con.execute("INSERT INTO target VALUES ('2024-01-09', 'A', 'p1', 7), ('2024-01-10', 'A', 'p1', 1), "
+                "('2024-01-10', 'B', '-', 0)")
+    con.execute("INSERT INTO staging VALUES ('2024-01-10', 'A', 'p1', 5), ('2024-01-10', 'B', 'p7', 2)")
+    con.execute(merge_sql("target", "staging", TOP_PRODUCT))
+    con.execute(merge_sql("target", "staging", TOP_PRODUCT))
+    rows = con.execute("SELECT CAST(date AS VARCHAR), advertiser_id, product_id, views FROM target ORDER BY ALL").fetchall()
+    assert rows == [("2024-01-09", "A", "p1", 7), ("2024-01-10", "A", "p1", 5), ("2024-01-10", "B", "-", 0),
+                    ("2024-01-10", "B", "p7", 2)]
