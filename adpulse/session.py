@@ -20,6 +20,9 @@ from pyspark.sql import SparkSession
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Size coalesced partitions by the advisory size instead of keeping as
+    # many tasks as possible, which on a shared cluster only adds overhead.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
