@@ -175,20 +175,25 @@ class StreamingRankings:
 
         return handle
 
-    def start_stream(self, stream: DataFrame, log: str, rank: bool = True):
-        """Start the streaming query of one log; returns the running query."""
+    def start_stream(self, stream: DataFrame, log: str, rank: bool = True, processing_time: str | None = None):
+        """Start the streaming query of one log and return it.
+
+        With ``processing_time`` (such as ``"1 minute"``) the query keeps
+        running and picks up new files at that interval; without it, it reads
+        every file available now and stops.
+        """
+        if rank and log == "ads_views":
+            self.seed()
         filtered = on_days(stream, self.start, self.end).join(
             active_advertisers(self.advertiser_ids), "advertiser_id", "left_semi")
-        return (filtered.writeStream
-                .foreachBatch(self._batch_handler(log, rank))
-                .option("checkpointLocation", self.layout.checkpoint(log))
-                .trigger(availableNow=True)
-                .start())
+        writer = (filtered.writeStream
+                  .foreachBatch(self._batch_handler(log, rank))
+                  .option("checkpointLocation", self.layout.checkpoint(log)))
+        writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+        return writer.start()
 
     def run_available(self, stream: DataFrame, log: str, rank: bool = True) -> None:
         """Process every file available now, then stop; a later call resumes from the checkpoint."""
-        if rank and log == "ads_views":
-            self.seed()
         self.start_stream(stream, log, rank).awaitTermination()
 
     # --- outputs ------------------------------------------------------------------------
