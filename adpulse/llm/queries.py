@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import contamination
 from adpulse.llm.exact_dedup import exact_groups
 from adpulse.llm.near_dedup import near_groups
+from adpulse.llm.packing import packed
 from adpulse.llm.sharding import shuffled_shards
 from adpulse.llm.storage import table
+from adpulse.llm.toxicity import fit_toxicity, toxicity
+from adpulse.llm.word_tokens import default_tokenizer
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +20,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_groups(table(spark, folder, "documents"))
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of 2048 token ids."""
+    return packed(table(spark, folder, "documents"), default_tokenizer())
+
+
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 24 shuffled shards, with the size and checksum of its stored text."""
     rows = shuffled_shards(table(spark, folder, "documents"), shards=24)
@@ -26,6 +34,23 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("slot").cast("long").alias("slot"), "grown_shard")
 
 
+def is_held_out() -> Column:
+    """Whether a document's label is kept for testing: about a fifth, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> dict:
+    """The model that the folder's labels teach, without those held out."""
+    return fit_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels").filter(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its toxicity score."""
+    scored = toxicity(table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the benchmark items found in it."""
     found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
