@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import contamination
 from adpulse.llm.exact_dedup import exact_groups
+from adpulse.llm.language_model import language_scores
+from adpulse.llm.main_text import extracted
 from adpulse.llm.near_dedup import near_groups
 from adpulse.llm.packing import packed
+from adpulse.llm.repeats import without_repeats
 from adpulse.llm.sharding import shuffled_shards
 from adpulse.llm.storage import table
+from adpulse.llm.surrogates import pseudonymised
 from adpulse.llm.toxicity import fit_toxicity, toxicity
 from adpulse.llm.word_tokens import default_tokenizer
 
@@ -62,3 +66,27 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near-duplicates."""
     return near_groups(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page with its main text."""
+    return extracted(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its pseudo-likelihood under a model of the whole corpus."""
+    return language_scores(table(spark, folder, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for its personal data.
+
+    The key here only serves reports. Callers with real data pass their own secret.
+    """
+    return pseudonymised(table(spark, folder, "documents"), key=b"report")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with what stays of it without long repeated passages."""
+    return (without_repeats(table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"))
