@@ -45,6 +45,12 @@ def on_days(log: DataFrame, start: dt.date | str, end: dt.date | str | None = No
     return log.select(*columns).where(F.col("date").between(F.lit(start), F.lit(end)))
 
 
+def since_day(log: DataFrame, start: dt.date | str) -> DataFrame:
+    """Rows of ``log`` on ``start`` or any later day, with ``date`` replaced by that DATE."""
+    day = log_day(F.col("date"), log.schema["date"].dataType)
+    return log.withColumn("date", day).where(F.col("date") >= F.lit(as_date(start)))
+
+
 def filter_log(log: DataFrame, advertiser_ids: DataFrame, start: dt.date | str,
                end: dt.date | str | None = None) -> DataFrame:
     """The log rows of active advertisers on the requested day or days.

@@ -23,6 +23,7 @@ from adpulse.functions.dates import as_date
 from adpulse.functions.metrics import ctr
 from adpulse.operators.filtering import active_advertisers
 from adpulse.schemas import CLICK, DAY_GROUP, IMPRESSION, KEY, PLACEHOLDER, TOP_K
+from adpulse.session import new_work_dir
 
 
 def event_counts(ads: DataFrame) -> DataFrame:
@@ -69,7 +70,12 @@ def full_rank_within_day(scored: DataFrame, score: str, rank: str = "rank") -> D
     balanced however large a group is.
     """
     order = [F.col("date"), F.col("advertiser_id"), F.desc(score), F.asc("product_id")]
-    placed = scored.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    spark = scored.sparkSession
+    # Range bounds are sampled each time the plan runs, so the placed rows are
+    # stored once and both the ranks and the part sizes read the same parts.
+    folder = new_work_dir(spark, "placed")
+    scored.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    placed = spark.read.parquet(folder)
     local = Window.partitionBy("part", *DAY_GROUP).orderBy(F.desc(score), F.asc("product_id"))
     numbered = placed.withColumn("local_rank", F.row_number().over(local))
     sizes = numbered.groupBy(*DAY_GROUP, "part").agg(F.count(F.lit(1)).alias("size"))

@@ -11,8 +11,11 @@ appends, so any step can be run again:
    upsert it into the stored table.
 
 A finished step leaves a marker in the run's state folder; a restarted run
-skips finished steps. A load that stopped after staging re-applies its stage
-(see ``adpulse.sources.results``). The run date is resolved once, when the
+skips finished steps. Running a finished run again is a new attempt with its
+own state, so rows that arrived since then count. All runs share the filtered
+logs, which name the attempt they belong to; another one filters again. A load
+that stopped after staging is finished by the next one (see
+``adpulse.sources.results``). The run date is resolved once, when the
 job is built.
 
 The same job ranks a range of days in one pass (``days``), with one active
@@ -96,15 +99,36 @@ class DailyJob:
 
     # --- step bookkeeping ---------------------------------------------------------------
 
+    def _note(self, path: str) -> str:
+        return fs.read_text(self.spark, path) if fs.exists(self.spark, path) else ""
+
+    def _attempt_path(self) -> str:
+        return join_path(self.layout.state(self.run_id), "attempt")
+
+    def _state(self) -> str:
+        """The state folder of the run's current attempt."""
+        return join_path(self.layout.state(self.run_id), f"attempt-{self._note(self._attempt_path()) or '1'}")
+
+    def _filtered_owner(self) -> str:
+        return join_path(self.layout.root, "_runs", "filtered-for")
+
     def _marker(self, step: str) -> str:
-        return join_path(self.layout.state(self.run_id), f"{step}.done")
+        return join_path(self._state(), f"{step}.done")
 
     def is_done(self, step: str) -> bool:
-        return fs.exists(self.spark, self._marker(step))
+        """Whether the current attempt has finished a step and its output is still there."""
+        done = fs.exists(self.spark, self._marker(step))
+        return done and (step != "filter" or self._note(self._filtered_owner()) == self._state())
 
     def _finish(self, step: str) -> None:
         fs.write_text(self.spark, self._marker(step), dt.datetime.now(dt.timezone.utc).isoformat())
 
+    def _begin(self) -> None:
+        """Start a new attempt if the current one is finished."""
+        if all(fs.exists(self.spark, self._marker(step)) for step in self.steps()):
+            attempt = int(self._note(self._attempt_path()) or "1") + 1
+            fs.write_text(self.spark, self._attempt_path(), str(attempt))
+
     def steps(self) -> list[str]:
         """Step names of this run in order; loads are split into date-ordered chunks."""
         loads = []
@@ -116,7 +140,8 @@ class DailyJob:
         return ["filter", "rank_top_ctr", "rank_top_product", *loads]
 
     def run(self, until: str | None = None) -> None:
-        """Run every unfinished step in order; stop after step ``until`` if given."""
+        """Run every unfinished step in order, all of them if none is left; stop after step ``until`` if given."""
+        self._begin()
         for step in self.steps():
             if not self.is_done(step):
                 self._run_step(step)
@@ -135,7 +160,7 @@ class DailyJob:
             self.rank_and_snapshot(TOP_PRODUCT)
         else:
             model = TOP_CTR if step.startswith("load_top_ctr") else TOP_PRODUCT
-            self.load(model, self._chunk_days(step), join_path(self.layout.state(self.run_id), f"{step}.stage"))
+            self.load(model, self._chunk_days(step), join_path(self._state(), f"{step}.stage"))
 
     def _chunk_days(self, step: str) -> list[dt.date]:
         parts = step.split("_")
@@ -145,6 +170,7 @@ class DailyJob:
 
     def write_filtered_logs(self) -> None:
         """Replace the filtered ad and view logs with the requested days' rows."""
+        fs.write_text(self.spark, self._filtered_owner())
         for name, log in (("ads_views", self.ads_views), ("product_views", self.product_views)):
             rows = filter_log(log, self.advertiser_ids, self.start, self.end)
             path = join_path(self.layout.filtered, name)
@@ -152,6 +178,7 @@ class DailyJob:
                 write_text_csv(rows, path)
             else:
                 rows.write.mode("overwrite").parquet(path)
+        fs.write_text(self.spark, self._filtered_owner(), self._state())
 
     def filtered_log(self, name: str) -> DataFrame:
         """A filtered log read back, columns by name, ``date`` as DATE."""

@@ -62,10 +62,21 @@ def _connection(spark: SparkSession, url: str, properties: dict[str, str]):
     return jvm.java.sql.DriverManager.getConnection(url, props)
 
 
+def table_names(table: str) -> list[tuple[str | None, str]]:
+    """Schema and name as a database may store them: as written, in upper and in lower case."""
+    forms = dict.fromkeys([table, table.upper(), table.lower()])
+    return [(schema or None, name) for schema, _, name in (form.rpartition(".") for form in forms)]
+
+
+def staging_column_types() -> str:
+    """Spark types of the staging table's text keys; the dialect chooses the others."""
+    return ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items() if kind.startswith("VARCHAR"))
+
+
 def _table_exists(connection, table: str) -> bool:
     meta = connection.getMetaData()
-    for name in {table, table.upper(), table.lower()}:
-        found = meta.getTables(None, None, name, None)
+    for schema, name in table_names(table):
+        found = meta.getTables(None, schema, name, None)
         try:
             if found.next():
                 return True
@@ -93,9 +104,8 @@ def upsert_jdbc(spark: SparkSession, incoming: DataFrame, url: str, table: str,
     check_incoming(incoming)
     ensure_table(spark, url, table, model, properties)
     staging = staging_table or f"{table}_staging"
-    column_types = ", ".join(f"{c} {COLUMN_TYPES[c]}" for c in incoming.columns)
     (incoming.write.mode("overwrite")
-        .option("createTableColumnTypes", column_types)
+        .option("createTableColumnTypes", staging_column_types())
         .option("batchsize", "10000")
         .jdbc(url, staging, properties=properties))
     connection = _connection(spark, url, properties)

@@ -8,8 +8,12 @@ leftovers of the first load.
 An upsert reads only the affected date partitions, anti-joins them with the
 incoming keys, and stages the merged partitions in full before any table
 partition is touched. The staged partitions then replace the table's with a
-dynamic partition overwrite, partition by partition. A load is either not
-yet applied, or can be applied again from its stage with the same result.
+dynamic partition overwrite, partition by partition.
+
+A small file beside the table names the complete stage that is not applied
+yet. Every load first applies what that file names, so a stopped load is
+finished before the next one reads the table, and a stage is never applied
+again over later loads. Loads of one table run one at a time.
 """
 
 from __future__ import annotations
@@ -35,9 +39,18 @@ def conform(df: DataFrame, model: str | T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(model).fields])
 
 
+def _note(path: str, name: str) -> str:
+    return f"{path.rstrip('/')}.{name}"
+
+
+def _read_note(spark: SparkSession, path: str, name: str) -> str:
+    note = _note(path, name)
+    return fs.read_text(spark, note) if fs.exists(spark, note) else ""
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table has been created at ``path``."""
-    return fs.exists(spark, path)
+    """Whether a stored table has been created at ``path``; one whose first rows were cut short has not."""
+    return fs.exists(spark, path) and not _read_note(spark, path, "creating")
 
 
 def create_table(spark: SparkSession, path: str, model: str | T.StructType, rows: DataFrame | None = None) -> None:
@@ -46,7 +59,9 @@ def create_table(spark: SparkSession, path: str, model: str | T.StructType, rows
         return
     schema = schema_of(model)
     initial = conform(rows, model) if rows is not None else spark.createDataFrame([], schema)
+    fs.write_text(spark, _note(path, "creating"), "1")
     _write_partitions(initial, path, mode="overwrite")
+    fs.write_text(spark, _note(path, "creating"))
 
 
 def read_table(spark: SparkSession, path: str, model: str | T.StructType) -> DataFrame:
@@ -90,10 +105,25 @@ def stage_upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str
         current = read_table(spark, path, model).where(F.col("date").isin(days))
         kept = current.join(incoming.select(*KEY), KEY, "left_anti")
         _write_partitions(kept.unionByName(incoming), stage, mode="overwrite")
-    fs.write_text(spark, join_path(stage, STAGE_DONE), ",".join(d.isoformat() for d in days))
+    _finish_stage(spark, path, stage)
     return days
 
 
+def _finish_stage(spark: SparkSession, path: str, stage: str) -> None:
+    # In this order: a named stage without its marker is incomplete and ignored.
+    fs.write_text(spark, _note(path, "pending"), stage)
+    fs.write_text(spark, join_path(stage, STAGE_DONE))
+
+
+def apply_pending(spark: SparkSession, path: str, model: str | T.StructType) -> None:
+    """Finish the load that an earlier attempt staged but did not apply in full."""
+    stage = _read_note(spark, path, "pending")
+    if stage:
+        if fs.exists(spark, join_path(stage, STAGE_DONE)):
+            apply_stage(spark, path, model, stage)
+        fs.write_text(spark, _note(path, "pending"))
+
+
 def apply_stage(spark: SparkSession, path: str, model: str | T.StructType, stage: str) -> None:
     """Replace the table's partitions of a complete stage with the staged rows."""
     if not fs.exists(spark, join_path(stage, STAGE_DONE)):
@@ -109,13 +139,14 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str | T.S
     """Upsert ``incoming`` into the table at ``path`` by key.
 
     ``stage`` is a folder for this load alone. When it already holds a
-    complete stage (an earlier attempt stopped after staging), the stage is
-    applied as it is, since the table may by then be partly replaced.
+    complete stage, an earlier attempt of this load was staged and is applied
+    by now, so nothing is left to do.
     """
     create_table(spark, path, model)
+    apply_pending(spark, path, model)
     if not fs.exists(spark, join_path(stage, STAGE_DONE)):
         stage_upsert(spark, incoming, path, model, stage)
-    apply_stage(spark, path, model, stage)
+        apply_pending(spark, path, model)
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T.StructType, stage: str) -> None:
@@ -124,10 +155,11 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T
     Unlike ``upsert``, stored keys of those days that ``rows`` lacks are dropped.
     """
     create_table(spark, path, model)
+    apply_pending(spark, path, model)
     if not fs.exists(spark, join_path(stage, STAGE_DONE)):
         _write_partitions(conform(rows, model), stage, mode="overwrite")
-        fs.write_text(spark, join_path(stage, STAGE_DONE), "")
-    apply_stage(spark, path, model, stage)
+        _finish_stage(spark, path, stage)
+        apply_pending(spark, path, model)
 
 
 def _write_partitions(df: DataFrame, path: str, mode: str, dynamic: bool = False, shuffle: bool = True) -> None:

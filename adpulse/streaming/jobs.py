@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from adpulse.functions.dates import as_date, days_between
 from adpulse.functions.metrics import ctr
-from adpulse.operators.filtering import active_advertisers, on_days
+from adpulse.operators.filtering import active_advertisers, on_days, since_day
 from adpulse.operators.ranking import day_universe, event_counts, rank_ctr, rank_views, view_counts_with_unknown
 from adpulse.schemas import ADS_VIEWS, KEY, PRODUCT_VIEWS, TOP_CTR, TOP_K, TOP_PRODUCT
 from adpulse.session import join_path
@@ -82,7 +82,11 @@ class StreamLayout:
 
 
 class StreamingRankings:
-    """Keeps counts and rankings of ``[start, end]`` current as log files arrive.
+    """Keeps counts and rankings from ``start`` on current as log files arrive.
+
+    With ``end``, later days are left out; without it, every later day counts.
+    Then TOP_CTR placeholders are written up front for the days until today,
+    and for a later day with its first rows.
 
     ``stored`` optionally maps a model to a stored table and its baseline
     (the table as it was before the run). Each re-ranked day is then written
@@ -92,12 +96,12 @@ class StreamingRankings:
     """
 
     def __init__(self, spark: SparkSession, advertiser_ids: DataFrame, layout: StreamLayout,
-                 start: dt.date | str, end: dt.date | str, k: int = TOP_K,
+                 start: dt.date | str, end: dt.date | str | None = None, k: int = TOP_K,
                  stored: dict[str, tuple[str, DataFrame]] | None = None) -> None:
         self.spark = spark
         self.advertiser_ids = advertiser_ids.select("advertiser_id")
         self.layout = layout
-        self.start, self.end = as_date(start), as_date(end)
+        self.start, self.end = as_date(start), as_date(end) if end is not None else None
         self.k = k
         self.stored = stored or {}
 
@@ -155,7 +159,7 @@ class StreamingRankings:
         marker = join_path(self.layout.checkpoint("ads_views"), "_stages", "seeded.done")
         if fs.exists(self.spark, marker):
             return
-        self._rank_days(TOP_CTR, days_between(self.start, self.end), "seed")
+        self._rank_days(TOP_CTR, days_between(self.start, self.end or max(self.start, dt.date.today())), "seed")
         fs.write_text(self.spark, marker, "")
 
     # --- the streams --------------------------------------------------------------------
@@ -184,7 +188,8 @@ class StreamingRankings:
         """
         if rank and log == "ads_views":
             self.seed()
-        filtered = on_days(stream, self.start, self.end).join(
+        days = on_days(stream, self.start, self.end) if self.end else since_day(stream, self.start)
+        filtered = days.join(
             active_advertisers(self.advertiser_ids), "advertiser_id", "left_semi")
         writer = (filtered.writeStream
                   .foreachBatch(self._batch_handler(log, rank))
