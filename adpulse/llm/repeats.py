@@ -4,8 +4,8 @@ A string of ``width`` bytes is judged wherever it starts. To bring equal strings
 together without comparing everything with everything, each start follows an
 anchor: the 64 bytes inside its string with the smallest hash. Equal strings
 have equal anchors. Only anchors that occur twice send their surroundings on,
-sorted by anchor, to the shards. A shard builds a suffix array for one bounded
-piece of surroundings after another; common prefixes of neighbours in it show
+sorted by anchor, to the shards. Equal surroundings are kept once. A shard
+builds a suffix array for one bounded piece of surroundings after another; common prefixes of neighbours in it show
 which strings repeat. Where an anchor is so frequent that its surroundings span
 pieces, their sorted strings are merged by binary search.
 """
@@ -57,39 +57,61 @@ def anchors(text: bytes, width: int) -> Starts:
     return tuple(map(np.concatenate, found)) if found[0] else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
 
 
-def runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last of each run of consecutive numbers."""
-    breaks = np.flatnonzero(np.diff(places) != 1)
-    return places[np.r_[0, breaks + 1]], places[np.r_[breaks, len(places) - 1]]
-
-
 class Shard:
     """Finds repeated strings among surroundings that come in the order of their anchors."""
 
     def __init__(self, width: int, piece_bytes: int) -> None:
         self.width, self.limit = width, piece_bytes
-        self.known: dict[bytes, int] = {}  # distinct surroundings of this piece
+        self.anchor, self.group, self.held = None, {}, 0  # this anchor's distinct surroundings, and where each occurs
+        self.texts: list[bytes] = []  # distinct surroundings of this piece
         self.members: list[tuple[int, int, int]] = []  # surroundings, document, first start
-        self.size, self.anchor = 0, None
-        self.carried = np.zeros(0, f"S{width + 1}")  # strings of the last anchor, of pieces before this one
+        self.size, self.carrying = 0, False
+        self.carried = np.zeros(0, f"S{width + 1}")  # strings of this anchor, of pieces before this one
         self.waiting: list[tuple[int, int] | None] = []  # where the only copy so far starts
 
     def add(self, anchor: int, doc: int, first: int, around: bytes) -> Iterator[tuple[int, int, int]]:
-        """Take one anchor's surroundings; gives repeated strings of a piece that is full."""
-        if self.size > self.limit or len(self.members) > self.limit:
-            yield from self.flush(anchor == self.anchor)
-        if around not in self.known:
-            self.known[around] = len(self.known)
+        """Take one anchor's surroundings; gives repeated strings that are settled by now."""
+        if anchor != self.anchor:
+            yield from self.settle()
+            self.anchor = anchor
+        if around not in self.group:
+            self.group[around] = []
+            self.held += len(around)
+        self.group[around].append((doc, first))
+        self.held += 16
+        if self.held > self.limit:
+            yield from self.settle(goes_on=True)
+
+    def settle(self, goes_on: bool = False) -> Iterator[tuple[int, int, int]]:
+        """Move the anchor's surroundings to the piece, unless they are all copies of one."""
+        group, self.group, self.held = self.group, {}, 0
+        hot = goes_on or self.carrying
+        if len(group) == 1 and not hot:  # nothing else shares the anchor, so only whole copies can repeat
+            (around, places), = group.items()
+            if len(places) > 1:
+                yield from ((doc, first, first + len(around) - self.width) for doc, first in places)
+            return
+        if hot and not self.carrying:
+            yield from self.flush()
+        for around, places in group.items():
+            self.members += [(len(self.texts), doc, first) for doc, first in places]
+            self.texts.append(around)
             self.size += len(around)
-        self.anchor = anchor
-        self.members.append((self.known[around], doc, first))
+        if hot or self.size > self.limit:
+            yield from self.flush(goes_on)
+        self.carrying = goes_on
+
+    def finish(self) -> Iterator[tuple[int, int, int]]:
+        """What is left when no more surroundings come."""
+        yield from self.settle()
+        yield from self.flush()
 
     def flush(self, goes_on: bool = False) -> Iterator[tuple[int, int, int]]:
         """Document, first and last start of runs of repeated strings in this piece."""
         if not self.members:
             return
-        text = np.frombuffer(b"".join(self.known), np.uint8)
-        lengths = np.fromiter(map(len, self.known), np.int64, len(self.known))
+        text = np.frombuffer(b"".join(self.texts), np.uint8)
+        lengths = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
         begins = np.cumsum(lengths) - lengths
         which, docs, firsts = (np.array(column, np.int64) for column in zip(*self.members, strict=True))
         copies = np.bincount(which, minlength=len(lengths))
@@ -101,16 +123,26 @@ class Shard:
         repeated = np.zeros(len(text), bool)
         repeated[order] = weight[group] > 1
         repeated &= valid
-        if goes_on or len(self.carried):
+        if goes_on or self.carrying:
             yield from self.merge(text, order[valid[order]], repeated, begins, which, docs, firsts)
         if not goes_on:
             self.carried, self.waiting = self.carried[:0], []
-        for k, doc, first in zip(which.tolist(), docs.tolist(), firsts.tolist(), strict=True):
-            places = np.flatnonzero(repeated[begins[k]:begins[k] + lengths[k]])
-            if len(places):
-                for a, b in zip(*runs(places), strict=True):
-                    yield doc, first + int(a), first + int(b)
-        self.known, self.members, self.size = {}, [], 0
+        edges = np.diff(np.r_[False, repeated, False].astype(np.int8))  # no run goes beyond its surroundings
+        starts, stops = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        own = [list(zip(*pair, strict=True)) for pair in self.runs_of_each(starts, stops - 1, begins, lengths)]
+        for k, doc, first in self.members:
+            for start, last in own[k]:
+                yield doc, first + start, first + last
+        self.texts, self.members, self.size = [], [], 0
+
+    @staticmethod
+    def runs_of_each(starts: np.ndarray, lasts: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[list, list]]:
+        """The runs inside each of the surroundings, counted from its begin."""
+        cuts = np.searchsorted(starts, np.r_[begins, begins[-1] + lengths[-1]]).tolist()
+        shift = np.repeat(begins, np.diff(cuts))
+        starts, lasts = (starts - shift).tolist(), (lasts - shift).tolist()
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            yield starts[a:b], lasts[a:b]
 
     def merge(self, text, order, repeated, begins, which, docs, firsts) -> Iterator[tuple[int, int, int]]:
         """Compare this piece's sorted strings with those carried over, and carry its own on."""
@@ -139,7 +171,7 @@ def batch(names: list[str], rows: list[tuple], kinds: list[pa.DataType]) -> pa.R
     return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=names)
 
 
-def repeated_strings(texts: DataFrame, width: int, piece_bytes: int = 4 << 20) -> DataFrame:
+def repeated_strings(texts: DataFrame, width: int, piece_bytes: int = 1 << 20) -> DataFrame:
     """Runs (doc, first, last) of starts of repeated strings in ``texts`` (doc, body)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +213,7 @@ def repeated_strings(texts: DataFrame, width: int, piece_bytes: int = 4 << 20) -
             for row in zip(*(column.to_pylist() for column in part.columns), strict=True):
                 rows += shard.add(*row)
             yield batch(names, rows, kinds)
-        yield batch(names, list(shard.flush()), kinds)
+        yield batch(names, list(shard.finish()), kinds)
 
     kind = "anchor long, doc long, first int, starts int"
     places = (texts.mapInArrow(find, kind).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, kind)

@@ -56,7 +56,7 @@ def test_pieces_merge(piece_bytes):
     shard, found = Shard(200, piece_bytes), set()
     for row in rows:
         found |= {(doc, k) for doc, a, b in shard.add(*row) for k in range(a, b + 1)}
-    found |= {(doc, k) for doc, a, b in shard.flush() for k in range(a, b + 1)}
+    found |= {(doc, k) for doc, a, b in shard.finish() for k in range(a, b + 1)}
     counts = Counter(text[k:k + 200] for text in texts for k in range(len(text) - 199))
     assert found == {(doc, k) for doc, text in enumerate(texts) for k in range(len(text) - 199) if counts[text[k:k + 200]] > 1}
 
