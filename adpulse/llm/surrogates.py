@@ -22,15 +22,15 @@ from adpulse.llm.storage import stored
 
 # What is looked for, the first match at a place wins.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|\b[0-9a-f]{32,64}\b|\bgh[pousr]_\w{36}\b|\bsk-\w{20,}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b(?!\.\d)",
     "card": r"\b[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}\b",
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}\b",
-    "man": r"(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bHerr )|(?<=\bSr\. )|(?<=\bг-н ))[^\W\d_]+",
-    "woman": r"(?:(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bFrau )|(?<=\bMme )|(?<=\bSra\. )|(?<=\bг-жа ))[^\W\d_]+",
+    "man": r"(?<= )(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bHerr )|(?<=\bSr\. )|(?<=\bг-н ))[^\W\d_]+",
+    "woman": r"(?<= )(?:(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bFrau )|(?<=\bMme )|(?<=\bSra\. )|(?<=\bг-жа ))[^\W\d_]+",
 }
 FINDER = re.compile("|".join(f"(?P<{name}>{pattern})".replace("\\1", f"(?P=gap_{name})").replace("([ -]?)", f"(?P<gap_{name}>[ -]?)")
                              for name, pattern in PATTERNS.items()))
