@@ -34,15 +34,25 @@ PATTERNS = {
 }
 FINDER = re.compile("|".join(f"(?P<{name}>{pattern})".replace("\\1", f"(?P=gap_{name})").replace("([ -]?)", f"(?P<gap_{name}>[ -]?)")
                              for name, pattern in PATTERNS.items()))
-HINT = re.compile(r"\d|@|AKIA|gh|sk-|\b(?:M[rs]|Mrs|Mme|Herr|Frau|Sra?|г-)\b")
+# Every match holds one of these short signs, and none holds a line break or any of the other breaks.
+HINT = re.compile(r"\d[ ().-]{0,2}\d|@|AKIA|\bgh[pousr]_|\bsk-|\b[0-9a-f]{32}|\b(?:M[rs]|Mrs|Mme|Herr|Frau|Sra?|г-жа|г-н)\b")
+BREAKS = "\n,;"
+NEXT_BREAK = re.compile(f"[{BREAKS}]")
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "greek": "αβγδεζηθικλμνξοπρστυφχψω", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
 
 
 def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Kind, value, start and stop of everything personal in a text."""
-    if HINT.search(text):
-        for match in FINDER.finditer(text):
-            yield next(name for name in PATTERNS if match[name] is not None), match[0], match.start(), match.end()
+    """Kind, value, start and stop of everything personal in a text.
+
+    Only the stretches between breaks that hold a sign are searched with all patterns.
+    """
+    at = 0
+    while hint := HINT.search(text, at):
+        start = max(text.rfind(c, at, hint.start()) for c in BREAKS) + 1 or at
+        end = NEXT_BREAK.search(text, hint.end())
+        at = end.start() if end else len(text)
+        for match in FINDER.finditer(text[start:at]):
+            yield next(name for name in PATTERNS if match[name] is not None), match[0], start + match.start(), start + match.end()
 
 
 def drawn(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
