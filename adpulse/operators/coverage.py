@@ -73,13 +73,15 @@ def coverage(top_ctr: DataFrame, top_product: DataFrame, start: dt.date | str, e
     return filled.select("date", (F.col("ctr_ranked") + F.col("ctr_placeholders")).alias("active"), *cols)
 
 
-def daily_active_products(ads: DataFrame, views: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_active_products(ads: DataFrame, views: DataFrame, log2_buckets: int = 13) -> DataFrame:
     """(date, advertiser_id, products_estimate): estimated distinct products with any activity.
 
-    HyperLogLog++ sketches per advertiser-day are merged across tasks, so the
-    product ids themselves are not shuffled; ``rsd`` is the relative
-    standard deviation. Days whose rows all lack a product estimate 0.
+    HyperLogLog sketches per advertiser-day are merged across tasks, so the
+    product ids themselves are not shuffled. A sketch stays as small as the
+    few ids it holds and grows to at most ``2 ** log2_buckets`` buckets, whose
+    relative standard deviation is about 1 %. Days whose rows all lack a
+    product estimate 0.
     """
     products = ads.select(*DAY_GROUP, "product_id").unionByName(views.select(*DAY_GROUP, "product_id"))
     return products.groupBy(*DAY_GROUP).agg(
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", log2_buckets)).cast("double").alias("products_estimate"))

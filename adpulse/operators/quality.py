@@ -7,10 +7,13 @@ are folded map-side and the join only sees one row per advertiser.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.dates import midnight_day, parse_iso_timestamp
+from adpulse.functions.dates import log_day, midnight_day, parse_iso_timestamp
 from adpulse.operators.filtering import active_advertisers
 from adpulse.schemas import CLICK, IMPRESSION
 
@@ -124,3 +127,39 @@ def inactive_traffic(ads: DataFrame, views: DataFrame, advertiser_ids: DataFrame
     """Log advertisers not on the active list, with the rows the filter drops for them."""
     traffic = advertiser_traffic(ads, views).where(F.col("advertiser_id").isNotNull())
     return traffic.join(active_advertisers(advertiser_ids), "advertiser_id", "left_anti")
+
+
+def lookalike_products(ads: DataFrame, views: DataFrame) -> DataFrame:
+    """Products whose id one advertiser writes in several ways, with the events of each spelling.
+
+    (advertiser_id, common_id, product_id, click, impression, views). Events
+    are counted per spelling first, so ids are normalised once per spelling.
+    """
+    @F.pandas_udf("string")
+    def canonical(ids: pd.Series) -> pd.Series:
+        # Unicode normal form C without spaces around it; Spark has no function for the normal forms.
+        return ids.map(lambda text: unicodedata.normalize("NFC", text).strip(" "))
+
+    none = F.lit(0)
+    events = ads.select(
+        "advertiser_id", "product_id", F.coalesce((F.col("type") == CLICK).cast("int"), none).alias("click"),
+        F.coalesce((F.col("type") == IMPRESSION).cast("int"), none).alias("impression"), none.alias("views"),
+    ).unionByName(views.select("advertiser_id", "product_id", none.alias("click"), none.alias("impression"),
+                               F.lit(1).alias("views")))
+    spellings = events.dropna(subset=["advertiser_id", "product_id"]).groupBy("advertiser_id", "product_id").agg(
+        *[F.sum(c).alias(c) for c in ("click", "impression", "views")])
+    same = Window.partitionBy("advertiser_id", "common_id")
+    counted = spellings.withColumn("common_id", canonical("product_id")).withColumn("n", F.count(F.lit(1)).over(same))
+    return counted.where(F.col("n") > 1).select("advertiser_id", "common_id", "product_id", "click", "impression", "views")
+
+
+def daily_traffic(ads: DataFrame, views: DataFrame) -> DataFrame:
+    """(advertiser_id, date, click, impression, views) for every advertiser and day with a row in either log."""
+    none = F.lit(0)
+    ad_rows = ads.select("advertiser_id", log_day(F.col("date"), ads.schema["date"].dataType).alias("date"),
+                         F.coalesce((F.col("type") == CLICK).cast("int"), none).alias("click"),
+                         F.coalesce((F.col("type") == IMPRESSION).cast("int"), none).alias("impression"), none.alias("views"))
+    view_rows = views.select("advertiser_id", log_day(F.col("date"), views.schema["date"].dataType).alias("date"),
+                             none.alias("click"), none.alias("impression"), F.lit(1).alias("views"))
+    return ad_rows.unionByName(view_rows).dropna(subset=["advertiser_id", "date"]).groupBy("advertiser_id", "date").agg(
+        *[F.sum(c).alias(c) for c in ("click", "impression", "views")])

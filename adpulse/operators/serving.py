@@ -24,6 +24,8 @@ from adpulse.schemas import LOOKBACK_DAYS, MODELS, SCORE_COLUMN, TOP_CTR, TOP_PR
 
 CTR_ITEM = ["date", "product_id", "click", "impression", "ctr"]
 PRODUCT_ITEM = ["date", "product_id", "views"]
+CTR_LIST = "array<struct<date: date, product_id: string, click: int, impression: int, ctr: double>>"
+PRODUCT_LIST = "array<struct<date: date, product_id: string, views: int>>"
 
 
 def _by_score(score: Column) -> Column:
@@ -110,11 +112,9 @@ def _history_lists(rows: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _history_struct(ctr_items: Column, product_items: Column) -> Column:
-    empty_ctr = F.array().cast("array<struct<date: date, product_id: string, click: int, impression: int, ctr: double>>")
-    empty_product = F.array().cast("array<struct<date: date, product_id: string, views: int>>")
     return F.struct(
-        F.coalesce(_sorted_payload(ctr_items), empty_ctr).alias(TOP_CTR),
-        F.coalesce(_sorted_payload(product_items), empty_product).alias(TOP_PRODUCT),
+        F.coalesce(_sorted_payload(ctr_items), F.array().cast(CTR_LIST)).alias(TOP_CTR),
+        F.coalesce(_sorted_payload(product_items), F.array().cast(PRODUCT_LIST)).alias(TOP_PRODUCT),
     )
 
 
@@ -149,24 +149,53 @@ def all_histories(top_ctr: DataFrame, top_product: DataFrame, day: dt.date | str
                   lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """History records as of ``day`` for every stored advertiser; lists may be empty.
 
-    One aggregate over both tables by advertiser: rows before the window
-    only mark the advertiser as stored and add nothing to its lists.
+    Only recent rows are read in full; of older ones just the advertiser id.
     """
     since = as_date(day) - dt.timedelta(days=lookback)
-    tagged = _tagged(top_ctr, top_product)
-    recent = F.col("date") >= F.lit(since)
-    ctr_item = F.when((F.col("model") == TOP_CTR) & recent, _by_date_and_score(TOP_CTR, CTR_ITEM))
-    product_item = F.when((F.col("model") == TOP_PRODUCT) & recent, _by_date_and_score(TOP_PRODUCT, PRODUCT_ITEM))
-    lists = tagged.groupBy("advertiser_id").agg(
-        F.collect_list(ctr_item).alias("ctr_items"),
-        F.collect_list(product_item).alias("product_items"),
-    )
+    recent = _tagged(top_ctr.where(F.col("date") >= F.lit(since)), top_product.where(F.col("date") >= F.lit(since)))
+    lists = stored_advertisers(top_ctr, top_product).join(_history_lists(recent, ["advertiser_id"]), "advertiser_id", "left")
     return lists.select("advertiser_id", _history_struct(F.col("ctr_items"), F.col("product_items")).alias("history"))
 
+def answer_requests(requests: DataFrame, traffic: DataFrame, top_ctr: DataFrame, top_product: DataFrame) -> DataFrame:
+    """One row per request with its traffic, both recommendation lists and recent history.
+
+    ``requests`` has ``advertiser_id``, ``date`` and ``since``; ``traffic`` has
+    one row per advertiser and day with ``click``, ``impression`` and ``views``.
+    Traffic counts from ``since`` through ``date``, history from ``since`` on
+    without an upper bound, and the lists are those stored for ``date``.
+
+    Each advertiser's days and stored rows are gathered once, bounded by the
+    length of its history; a request then only picks from these arrays.
+    """
+    days = traffic.groupBy("advertiser_id").agg(
+        F.collect_list(F.struct("date", "click", "impression", "views")).alias("days"))
+    lists = _history_lists(_tagged(top_ctr, top_product), ["advertiser_id"]).select(
+        "advertiser_id", _history_struct(F.col("ctr_items"), F.col("product_items")).alias("stored"))
+    found = requests.join(days, "advertiser_id", "left").join(lists, "advertiser_id", "left")
+
+    def total(name: str) -> Column:
+        inside = F.filter("days", lambda d: d["date"].between(F.col("since"), F.col("date")))
+        return F.coalesce(F.aggregate(inside, F.lit(0).cast("bigint"), lambda sum_, d: sum_ + d[name]),
+                          F.lit(0).cast("bigint")).alias(name)
+
+    def on_day(model: str) -> Column:
+        rows = F.filter(F.col("stored")[model], lambda x: x["date"] == F.col("date"))
+        return F.coalesce(F.transform(rows, lambda x: x["product_id"]), F.array().cast("array<string>"))
+
+    def recent(model: str, empty: str) -> Column:
+        rows = F.filter(F.col("stored")[model], lambda x: x["date"] >= F.col("since"))
+        return F.coalesce(rows, F.array().cast(empty)).alias(model)
+
+    return found.select(
+        "advertiser_id", "date", total("click"), total("impression"), total("views"),
+        on_day(TOP_CTR).alias("top_ctr"), on_day(TOP_PRODUCT).alias("top_product"),
+        F.struct(recent(TOP_CTR, CTR_LIST), recent(TOP_PRODUCT, PRODUCT_LIST)).alias("history"))
+
 
 def as_documents(records: DataFrame) -> DataFrame:
     """Each record as one JSON document (``document`` STRING), as a serving response body.
 
-    Dates render as ``YYYY-MM-DD``; nested lists keep their order.
+    Dates render as ``YYYY-MM-DD``; nested lists keep their order; null fields are kept as null.
     """
-    return records.select(F.to_json(F.struct(*records.columns), {"dateFormat": "yyyy-MM-dd"}).alias("document"))
+    options = {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}
+    return records.select(F.to_json(F.struct(*records.columns), options).alias("document"))

@@ -16,3 +16,5 @@ SPOTLIGHT_ADVERTISER = "F6TQJ3TWVCAJ1"
 # Days the upsert reports load, in order, and the day they load a second time.
 UPSERT_DAYS = (dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3))
 UPSERT_REPEAT_DAY = dt.date(2024, 5, 2)
+# Days that both the logs and the stored tables cover.
+STORED_LOG_START, STORED_LOG_END = dt.date(2024, 5, 1), dt.date(2024, 5, 3)

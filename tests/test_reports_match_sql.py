@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from adpulse.plans import evaluation_queries as eq
 from adpulse.plans import history_queries as hq
 from adpulse.plans import log_queries as lq
 from tests.conftest import data_root
@@ -86,6 +87,19 @@ CASES = {
     "result_table_anomalies": (hq.result_table_anomalies, hq.RESULT_TABLE_ANOMALIES_SQL,
                                "model string, date date, advertiser_id string, rows bigint, over_limit boolean, "
                                "mixed_placeholder boolean"),
+    "backtest_models": (eq.backtest_models, eq.BACKTEST_MODELS_SQL,
+                        "date date, model string, recommended bigint, hits bigint, clicks bigint, "
+                        "recommended_clicks bigint, views bigint, recommended_views bigint"),
+    "reconcile_stored_rankings": (eq.reconcile_stored_rankings, eq.RECONCILE_STORED_RANKINGS_SQL,
+                                  f"model string, {KEYED}, status string, stored_click int, stored_impression int, "
+                                  "stored_ctr double, stored_views int, fresh_click int, fresh_impression int, "
+                                  "fresh_ctr double, fresh_views int"),
+    "lookalike_products": (eq.lookalike_products, eq.LOOKALIKE_PRODUCTS_SQL,
+                           "advertiser_id string, common_id string, product_id string, click bigint, "
+                           "impression bigint, views bigint"),
+    "answer_report_requests": (eq.answer_report_requests, eq.ANSWER_REPORT_REQUESTS_SQL,
+                               "advertiser_id string, date date, click bigint, impression bigint, views bigint, "
+                               f"top_ctr array<string>, top_product array<string>, history {HISTORY}"),
 }
 
 
