@@ -20,8 +20,8 @@ job is built.
 
 The same job ranks a range of days in one pass (``days``), with one active
 list for all of them. Loads then go in date order, ``days_per_load`` days at
-a time, each with its own marker, so a stopped backfill resumes at the first
-unfinished load.
+a time. Every loaded day has its own marker, so a stopped backfill resumes at
+the first unfinished day.
 """
 
 from __future__ import annotations
@@ -130,28 +130,37 @@ class DailyJob:
             fs.write_text(self.spark, self._attempt_path(), str(attempt))
 
     def steps(self) -> list[str]:
-        """Step names of this run in order; loads are split into date-ordered chunks."""
-        loads = []
-        for model in ("top_ctr", "top_product"):
-            for i in range(0, len(self.days), self.days_per_load):
-                chunk = self.days[i:i + self.days_per_load]
-                loads.append(f"load_{model}" if len(chunk) == len(self.days)
-                             else f"load_{model}_{chunk[0].isoformat()}_{chunk[-1].isoformat()}")
+        """Step names of this run in order; a range has one load step per model and day."""
+        loads = [f"load_{model}" if len(self.days) == 1 else f"load_{model}_{day.isoformat()}"
+                 for model in ("top_ctr", "top_product") for day in self.days]
         return ["filter", "rank_top_ctr", "rank_top_product", *loads]
 
     def run(self, until: str | None = None) -> None:
         """Run every unfinished step in order, all of them if none is left; stop after step ``until`` if given."""
         self._begin()
-        for step in self.steps():
+        steps = self.steps()
+        for i, step in enumerate(steps):
             if not self.is_done(step):
-                self._run_step(step)
-                self._finish(step)
+                together = self._loaded_together(steps[i:], until)
+                self._run_step(step, len(together))
+                for done in together:
+                    self._finish(done)
             if step == until:
                 return
 
+    def _loaded_together(self, steps: list[str], until: str | None) -> list[str]:
+        """The first of ``steps`` with the unfinished loads of the next days that go with it."""
+        together = steps[:1]
+        for step in steps[1:self.days_per_load]:
+            same_model = step.startswith("load_") and step.split("_")[:3] == steps[0].split("_")[:3]
+            if together[-1] == until or not same_model or self.is_done(step):
+                break
+            together.append(step)
+        return together
+
     # --- steps --------------------------------------------------------------------------
 
-    def _run_step(self, step: str) -> None:
+    def _run_step(self, step: str, n_days: int) -> None:
         if step == "filter":
             self.write_filtered_logs()
         elif step == "rank_top_ctr":
@@ -160,13 +169,9 @@ class DailyJob:
             self.rank_and_snapshot(TOP_PRODUCT)
         else:
             model = TOP_CTR if step.startswith("load_top_ctr") else TOP_PRODUCT
-            self.load(model, self._chunk_days(step), join_path(self._state(), f"{step}.stage"))
-
-    def _chunk_days(self, step: str) -> list[dt.date]:
-        parts = step.split("_")
-        if len(parts) == 3:
-            return self.days
-        return days_between(as_date(parts[-2]), as_date(parts[-1]))
+            first = self.start if len(self.days) == 1 else as_date(step.rpartition("_")[2])
+            days = days_between(first, first + dt.timedelta(days=n_days - 1))
+            self.load(model, days, join_path(self._state(), f"load_{model}_{days[0]}_{days[-1]}.stage"))
 
     def write_filtered_logs(self) -> None:
         """Replace the filtered ad and view logs with the requested days' rows."""

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import audits, quality
+from adpulse.operators import quality
+from adpulse.operators.evaluation import ranking_differences
 from adpulse.operators.filtering import filter_log
 from adpulse.operators.ranking import top_ctr, top_product
 from adpulse.plans.daily_job import STEPS, DailyJob, Layout, tagged_tables
@@ -237,47 +238,46 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the problem rows of both logs aside with their reasons; the set-aside rows read back."""
     folder = join_path(new_work_dir(spark, "quarantine"), "rows")
     rows = quality.quarantine(tables.ads_views(spark, data_dir), tables.product_views(spark, data_dir))
-    rows.write.mode("overwrite").partitionBy("log").parquet(folder)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("log").parquet(folder)
     back = spark.read.parquet(folder)
     return back.select("log", "advertiser_id", "product_id", "type", "date", "reasons")
 
 
 # --- Restating days that changed after they were first ranked -------------------------------------------
 
-def restate_days_with_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate the stored days whose ranking changed since they were first ranked.
+def restate_days_with_late_rows(spark: SparkSession, data_dir: str, start: dt.date = LOG_START,
+                                end: dt.date = LOG_END) -> DataFrame:
+    """Restate the days whose ranking changed because rows landed after the day was first ranked.
 
-    A stored day was ranked from the rows that had arrived by then; rows
-    that arrived later (late rows, dated before the rows around them) can
-    change its ranking. Each log day that the stored tables already hold is
-    ranked again from the full logs, and only the days where an upsert of
-    the fresh ranking would add or change a key are loaded. Returns one row
-    per model and restated day: the fresh rows, the keys that changed, and
-    the day's stored rows afterwards.
+    A day is first ranked from the rows that landed by its end. Only days with
+    later rows are ranked again, from all their rows, and only those whose
+    ranking differs are written to the restated tables. One row per model and
+    restated day: how many keys are new, changed or gone, and the day's rows now.
     """
-    layout = _layout(spark, data_dir, "restate-late-days")
     ids = tables.advertiser_ids(spark, data_dir)
-    fresh = {
-        TOP_CTR: top_ctr(filter_log(tables.ads_views(spark, data_dir), ids, LOG_START, LOG_END), ids,
-                         LOG_START, LOG_END),
-        TOP_PRODUCT: top_product(filter_log(tables.product_views(spark, data_dir), ids, LOG_START, LOG_END)),
-    }
+    root = new_work_dir(spark, "restate-late-days")
     reports = []
-    for model, rows in fresh.items():
-        stored = results.read_table(spark, layout.table(model), model)
-        stored_days = stored.where(F.col("date").between(F.lit(LOG_START), F.lit(LOG_END))).select("date").distinct()
-        ranked = results.conform(rows, model).join(stored_days, "date", "left_semi")
-        ranked_path = join_path(layout.root, f"fresh-{model}")
-        results.create_table(spark, ranked_path, model, ranked)
-        ranked = results.read_table(spark, ranked_path, model)
-        changes = audits.pending_changes(ranked, stored, model).where(F.col("changed_keys") > 0)
-        changes_path = join_path(layout.root, f"changes-{model}")
-        changes.write.mode("overwrite").parquet(changes_path)
-        changed = spark.read.parquet(changes_path)
-        restated = ranked.join(changed.select("date"), "date", "left_semi")
-        results.upsert(spark, restated, layout.table(model), model, join_path(layout.root, f"stage-{model}"))
-        after = results.read_table(spark, layout.table(model), model).groupBy("date").agg(
-            F.count(F.lit(1)).alias("stored_rows"))
-        reports.append(changed.join(after, "date", "left"))
-    return reports[0].unionByName(reports[1]).select(
-        "model", "date", "fresh_rows", "changed_keys", "stored_rows")
+    for model, name in ((TOP_CTR, "ads_views_landed"), (TOP_PRODUCT, "product_views_landed")):
+        log = filter_log(tables.read_table(spark, data_dir, name), ids, start, end)
+        late_days = [row[0] for row in log.where(F.col("landed") > F.col("date")).select("date").distinct().collect()]
+        rows = log.where(F.col("date").isin(late_days))
+        first, fresh = (
+            top_product(part) if model == TOP_PRODUCT
+            else top_ctr(part, ids, start, end).where(F.col("date").isin(late_days))
+            for part in (rows.where(F.col("landed") <= F.col("date")), rows))
+        fresh_path = join_path(root, f"fresh-{model}")
+        results.create_table(spark, fresh_path, model, fresh)
+        fresh = results.read_table(spark, fresh_path, model)
+        differences = ranking_differences(first, fresh, model)
+        status = F.col("status")
+        changes_path = join_path(root, f"changes-{model}")
+        differences.groupBy("model", "date").agg(
+            F.count_if(status == "missing").alias("new_keys"), F.count_if(status == "changed").alias("changed_keys"),
+            F.count_if(status == "leftover").alias("gone_keys")).write.parquet(changes_path)
+        changes = spark.read.parquet(changes_path)
+        restated_path = join_path(root, f"restated-{model}")
+        results.create_table(spark, restated_path, model, fresh.join(changes.select("date"), "date", "left_semi"))
+        now = results.read_table(spark, restated_path, model).groupBy("date").agg(F.count(F.lit(1)).alias("stored_rows"))
+        reports.append(changes.join(now, "date", "left").select(
+            "model", "date", "new_keys", "changed_keys", "gone_keys", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows")))
+    return reports[0].unionByName(reports[1])

@@ -31,10 +31,9 @@ STREAMING_TOP_PRODUCT_SQL = TOP_PRODUCT_RANGE_SQL
 STREAMING_DAILY_RUN_SQL = BACKFILL_RANGE_SQL
 
 
-def _job(spark: SparkSession, data_dir: str, name: str, stored=None) -> StreamingRankings:
+def _job(spark: SparkSession, data_dir: str, name: str) -> StreamingRankings:
     layout = StreamLayout(new_work_dir(spark, name))
-    return StreamingRankings(spark, tables.advertiser_ids(spark, data_dir), layout, LOG_START, LOG_END,
-                             stored=stored)
+    return StreamingRankings(spark, tables.advertiser_ids(spark, data_dir), layout, LOG_START, LOG_END)
 
 
 def streaming_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +70,11 @@ def streaming_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = {}
     for model in (TOP_CTR, TOP_PRODUCT):
         path = join_path(root, "stored", model)
-        baseline = tables.stored_results(spark, data_dir, model)
-        results.create_table(spark, path, model, baseline)
-        stored[model] = (path, baseline)
+        results.create_table(spark, path, model, tables.stored_results(spark, data_dir, model))
+        stored[model] = path
     job = StreamingRankings(spark, tables.advertiser_ids(spark, data_dir), StreamLayout(root), LOG_START, LOG_END,
                             stored=stored)
     job.run_available(log_stream(spark, data_dir, "ads_views"), "ads_views")
     job.run_available(log_stream(spark, data_dir, "product_views"), "product_views")
-    return tagged_tables(results.read_table(spark, stored[TOP_CTR][0], TOP_CTR),
-                         results.read_table(spark, stored[TOP_PRODUCT][0], TOP_PRODUCT))
+    return tagged_tables(results.read_table(spark, stored[TOP_CTR], TOP_CTR),
+                         results.read_table(spark, stored[TOP_PRODUCT], TOP_PRODUCT))

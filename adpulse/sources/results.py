@@ -149,17 +149,16 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str | T.S
         apply_pending(spark, path, model)
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T.StructType, stage: str) -> None:
-    """Replace whole date partitions of a table with ``rows``, through a complete stage.
+def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T.StructType) -> None:
+    """Replace whole date partitions of a table with ``rows``.
 
-    Unlike ``upsert``, stored keys of those days that ``rows`` lacks are dropped.
+    Unlike ``upsert``, stored keys of those days that ``rows`` lacks are
+    dropped. ``rows`` must not come from the table itself. A stop can leave
+    some of the days replaced, so the caller repeats the call then.
     """
     create_table(spark, path, model)
     apply_pending(spark, path, model)
-    if not fs.exists(spark, join_path(stage, STAGE_DONE)):
-        _write_partitions(conform(rows, model), stage, mode="overwrite")
-        _finish_stage(spark, path, stage)
-        apply_pending(spark, path, model)
+    _write_partitions(conform(rows, model), path, mode="overwrite", dynamic=True)
 
 
 def _write_partitions(df: DataFrame, path: str, mode: str, dynamic: bool = False, shuffle: bool = True) -> None:

@@ -1,6 +1,7 @@
-"""Dated CSV snapshots of each model's ranking, one folder per model and day.
+"""Dated Parquet snapshots of each model's ranking, one folder per model and day.
 
-Layout: ``<root>/<MODEL>/date=YYYY-MM-DD/part-*.csv``. Writing a set of days
+Layout: ``<root>/<MODEL>/date=YYYY-MM-DD/part-*.parquet``. Any id comes back as
+it was, line breaks and empty texts included. Writing a set of days
 replaces exactly those days and leaves every other day alone; a requested
 day without rows is replaced by an empty snapshot, so a rerun on a log that
 lost its rows for that day clears it.
@@ -18,7 +19,7 @@ from adpulse.functions.dates import as_date
 from adpulse.schemas import RESULT_SCHEMAS, check_model
 from adpulse.session import join_path
 from adpulse.sources import fs
-from adpulse.sources.csv_logs import READ_OPTIONS, WRITE_OPTIONS
+from adpulse.sources.results import conform
 
 
 def model_root(root: str, model: str) -> str:
@@ -44,21 +45,20 @@ def write_snapshots(results: DataFrame, root: str, model: str, days: list[dt.dat
     rows = results.where(F.col("date").isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = {r[0] for r in rows.select("date").distinct().collect()}
-        (rows.select("date", *value_columns)
+        (conform(rows, model)
             .repartitionByRange("date", "advertiser_id")
             .sortWithinPartitions("date", "advertiser_id", "product_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .options(**WRITE_OPTIONS)
             .partitionBy("date")
-            .csv(model_root(root, model)))
+            .parquet(model_root(root, model)))
     finally:
         rows.unpersist()
     spark = results.sparkSession
-    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in value_columns))
+    empty = spark.createDataFrame([], RESULT_SCHEMAS[model]).select(*value_columns)
     for day in days:
         if day not in present:
-            empty.write.mode("overwrite").options(**WRITE_OPTIONS).csv(day_folder(root, model, day))
+            empty.write.mode("overwrite").parquet(day_folder(root, model, day))
 
 
 def read_snapshots(spark: SparkSession, root: str, model: str, days: list[dt.date] | None = None) -> DataFrame:
@@ -71,5 +71,4 @@ def read_snapshots(spark: SparkSession, root: str, model: str, days: list[dt.dat
         paths = [p for p in (day_folder(root, model, d) for d in days) if fs.exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], schema)
-    raw = spark.read.options(**READ_OPTIONS).option("basePath", base).csv(paths)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)

@@ -2,17 +2,17 @@
 
 The logs arrive as append-only files read by Structured Streaming. Each
 micro-batch is filtered (strict day, active advertisers through a
-stream-static semi join), counted, and folded into a count table keyed by
-``(date, advertiser_id, product_id)``: the batch's counts are added to the
-stored counts of the days it touches and those day partitions are replaced.
-The count table is the streaming state, so it lives on shared storage and
-needs no watermark: a row counts however late it arrives. The days a batch
-touched are then re-ranked from the count table, so a product that leaves a
-day's top ``k`` leaves no row behind.
-
-Exactly once: the source's offsets are checkpointed, and every batch writes
-through a stage named by its batch id. A batch replayed after a stop finds
-its complete stage and applies it again instead of adding its counts twice.
+stream-static semi join), counted by ``(date, advertiser_id, product_id)``, and
+written as its own partition of the day's counts. The sum over a day's batches
+is the streaming state, so it lives on shared storage and needs no watermark:
+a row counts however late it arrives. The days a batch touched are then
+re-ranked from their counts, so a product that leaves a day's top ``k`` leaves
+no row behind.
+
+Exactly once: the source's offsets are checkpointed, and partitions are named
+by batch id. A batch replayed after a stop overwrites its own counts and ranks
+the same days again. A batch writes only its own counts, however large the
+days that it touches have become.
 """
 
 from __future__ import annotations
@@ -33,28 +33,19 @@ from adpulse.schemas import ADS_VIEWS, KEY, PRODUCT_VIEWS, TOP_CTR, TOP_K, TOP_P
 from adpulse.session import join_path
 from adpulse.sources import fs, results
 
-EVENT_COUNTS = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("advertiser_id", T.StringType()),
-    T.StructField("product_id", T.StringType()),
-    T.StructField("click", T.LongType()),
-    T.StructField("impression", T.LongType()),
-    T.StructField("ctr", T.DoubleType()),
-])
+COUNTED = {"ads_views": ["click", "impression"], "product_views": ["views"]}
 
-# Keeps rows without a product as one null-product group, for the TOP_PRODUCT placeholder.
-VIEW_COUNTS = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("advertiser_id", T.StringType()),
-    T.StructField("product_id", T.StringType()),
-    T.StructField("views", T.LongType()),
-])
+
+def counts_schema(log: str) -> T.StructType:
+    """Stored counts of a log; rows without a product stay as one null-product group, for the placeholder."""
+    counted = ", ".join(f"{name} long" for name in COUNTED[log])
+    return T.StructType.fromDDL(f"advertiser_id string, product_id string, {counted}, date date, batch long")
 
 
 def log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append-only stream of a log's Parquet files named ``<name>*.parquet`` in ``folder``."""
+    """Append-only stream of a log's Parquet files named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``."""
     schema = ADS_VIEWS if name == "ads_views" else PRODUCT_VIEWS
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -62,23 +53,23 @@ def log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigge
 
 @dataclass(frozen=True)
 class StreamLayout:
-    """Folders of one streaming job: count tables, ranking tables, checkpoints and stages."""
+    """Folders of one streaming job: counts, ranking tables, checkpoints and the stored tables' first state."""
 
     root: str
 
-    def counts(self, log: str) -> str:
-        return join_path(self.root, "counts", log)
-
     def rankings(self, model: str) -> str:
         return join_path(self.root, "rankings", model)
 
+    def baseline(self, model: str) -> str:
+        return join_path(self.root, "baseline", model)
+
     def checkpoint(self, name: str) -> str:
         return join_path(self.root, "checkpoints", name)
 
-    def stage(self, name: str, batch_id: int | str, table: str) -> str:
+    def counts(self, log: str) -> str:
         # Inside the stream's checkpoint: batch ids are only meaningful with
         # the checkpoint that numbered them, so resetting one resets both.
-        return join_path(self.checkpoint(name), "_stages", f"batch-{batch_id}", table)
+        return join_path(self.checkpoint(log), "_counts")
 
 
 class StreamingRankings:
@@ -88,16 +79,15 @@ class StreamingRankings:
     Then TOP_CTR placeholders are written up front for the days until today,
     and for a later day with its first rows.
 
-    ``stored`` optionally maps a model to a stored table and its baseline
-    (the table as it was before the run). Each re-ranked day is then written
-    to the stored table as the baseline's rows of that day upserted with the
-    day's ranking, so keys from partial days that the final ranking lacks do
-    not remain.
+    ``stored`` optionally maps a model to the path of a stored table. Its rows
+    are saved when the stream first starts. Each re-ranked day is then written
+    to the stored table as its first rows upserted with the day's ranking, so
+    keys from partial days that the final ranking lacks do not remain.
     """
 
     def __init__(self, spark: SparkSession, advertiser_ids: DataFrame, layout: StreamLayout,
                  start: dt.date | str, end: dt.date | str | None = None, k: int = TOP_K,
-                 stored: dict[str, tuple[str, DataFrame]] | None = None) -> None:
+                 stored: dict[str, str] | None = None) -> None:
         self.spark = spark
         self.advertiser_ids = advertiser_ids.select("advertiser_id")
         self.layout = layout
@@ -107,48 +97,52 @@ class StreamingRankings:
 
     # --- counts -------------------------------------------------------------------------
 
-    def _fold_counts(self, batch_counts: DataFrame, log: str, batch_id: int) -> list[dt.date]:
-        """Add a batch's counts to the count table; return the days it touched."""
-        days = sorted(r[0] for r in batch_counts.select("date").distinct().collect())
-        if not days:
+    def _store_counts(self, batch_counts: DataFrame, log: str, batch_id: int) -> list[dt.date]:
+        """Write a batch's counts to its own partitions; return the days it touched."""
+        rows = batch_counts.select(*KEY, *COUNTED[log], F.lit(batch_id).alias("batch")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = sorted(row[0] for row in rows.select("date").distinct().collect())
+            if days:
+                (rows.repartitionByRange("date", "advertiser_id").write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(self.layout.counts(log)))
             return days
-        table, schema = self.layout.counts(log), EVENT_COUNTS if log == "ads_views" else VIEW_COUNTS
-        current = results.read_table(self.spark, table, schema).where(F.col("date").isin(days))
-        if log == "ads_views":
-            summed = current.select(*KEY, "click", "impression").unionByName(
-                batch_counts.select(*KEY, "click", "impression")).groupBy(*KEY).agg(
-                F.sum("click").alias("click"), F.sum("impression").alias("impression"))
-            merged = summed.withColumn("ctr", ctr(F.col("click"), F.col("impression")))
-        else:
-            merged = current.unionByName(batch_counts.select(*KEY, "views")).groupBy(*KEY).agg(
-                F.sum("views").alias("views"))
-        results.replace_days(self.spark, merged, table, schema, self.layout.stage(log, batch_id, "counts"))
-        return days
+        finally:
+            rows.unpersist()
+
+    def counts(self, log: str, days: list[dt.date] | None = None) -> DataFrame:
+        """The log's counts so far, summed over all batches, of all days or of ``days``."""
+        folder, schema = self.layout.counts(log), counts_schema(log)
+        paths = [folder] if days is None else [join_path(folder, f"date={day.isoformat()}") for day in days]
+        paths = [path for path in paths if fs.exists(self.spark, path)]
+        rows = (self.spark.read.schema(schema).option("basePath", folder).parquet(*paths) if paths
+                else self.spark.createDataFrame([], schema))
+        summed = rows.groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in COUNTED[log]])
+        return summed.withColumn("ctr", ctr(F.col("click"), F.col("impression"))) if log == "ads_views" else summed
 
     # --- rankings -----------------------------------------------------------------------
 
-    def _rank_days(self, model: str, days: list[dt.date], batch_id: int | str) -> None:
-        """Re-rank ``days`` from the count table and write them."""
+    def _rank_days(self, model: str, days: list[dt.date]) -> None:
+        """Re-rank ``days`` from their counts and write them."""
         if model == TOP_CTR:
-            counts = results.read_table(self.spark, self.layout.counts("ads_views"), EVENT_COUNTS)
-            ranked = rank_ctr(counts.where(F.col("date").isin(days)),
-                              day_universe(self.advertiser_ids, None, days=days), self.k)
+            ranked = rank_ctr(self.counts("ads_views", days), day_universe(self.advertiser_ids, None, days=days), self.k)
         else:
-            counts = results.read_table(self.spark, self.layout.counts("product_views"), VIEW_COUNTS)
-            ranked = rank_views(counts.where(F.col("date").isin(days)), self.k)
-        ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+            ranked = rank_views(self.counts("product_views", days), self.k)
+        ranked = results.conform(ranked, model).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            name = "ads_views" if model == TOP_CTR else "product_views"
-            results.replace_days(self.spark, ranked, self.layout.rankings(model), model,
-                                 self.layout.stage(name, batch_id, "rankings"))
+            results.replace_days(self.spark, ranked, self.layout.rankings(model), model)
             if model in self.stored:
-                table, baseline = self.stored[model]
-                kept = baseline.where(F.col("date").isin(days)).join(ranked.select(*KEY), KEY, "left_anti")
-                results.replace_days(self.spark, kept.unionByName(results.conform(ranked, model)), table, model,
-                                     self.layout.stage(name, batch_id, "stored"))
+                first = results.read_table(self.spark, self.layout.baseline(model), model)
+                kept = first.where(F.col("date").isin(days)).join(ranked.select(*KEY), KEY, "left_anti")
+                results.replace_days(self.spark, kept.unionByName(ranked), self.stored[model], model)
         finally:
             ranked.unpersist()
 
+    def _save_first_rows(self, model: str) -> None:
+        """Keep the stored table's rows as they are before the stream changes any; later calls change nothing."""
+        if model in self.stored:
+            rows = results.read_table(self.spark, self.stored[model], model).where(F.col("date") >= F.lit(self.start))
+            results.create_table(self.spark, self.layout.baseline(model), model, rows)
+
     def seed(self) -> None:
         """Rank every day of the range once before the stream starts.
 
@@ -156,10 +150,10 @@ class StreamingRankings:
         without log rows, so those days are written up front; days that
         then receive rows are re-ranked by their batches.
         """
-        marker = join_path(self.layout.checkpoint("ads_views"), "_stages", "seeded.done")
+        marker = join_path(self.layout.checkpoint("ads_views"), "_seeded")
         if fs.exists(self.spark, marker):
             return
-        self._rank_days(TOP_CTR, days_between(self.start, self.end or max(self.start, dt.date.today())), "seed")
+        self._rank_days(TOP_CTR, days_between(self.start, self.end or max(self.start, dt.date.today())))
         fs.write_text(self.spark, marker, "")
 
     # --- the streams --------------------------------------------------------------------
@@ -168,14 +162,10 @@ class StreamingRankings:
         model = TOP_CTR if log == "ads_views" else TOP_PRODUCT
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                counts = event_counts(batch) if log == "ads_views" else view_counts_with_unknown(batch)
-                days = self._fold_counts(counts, log, batch_id)
-            finally:
-                batch.unpersist()
+            counts = event_counts(batch) if log == "ads_views" else view_counts_with_unknown(batch)
+            days = self._store_counts(counts, log, batch_id)
             if rank and days:
-                self._rank_days(model, days, batch_id)
+                self._rank_days(model, days)
 
         return handle
 
@@ -186,8 +176,10 @@ class StreamingRankings:
         running and picks up new files at that interval; without it, it reads
         every file available now and stops.
         """
-        if rank and log == "ads_views":
-            self.seed()
+        if rank:
+            self._save_first_rows(TOP_CTR if log == "ads_views" else TOP_PRODUCT)
+            if log == "ads_views":
+                self.seed()
         days = on_days(stream, self.start, self.end) if self.end else since_day(stream, self.start)
         filtered = days.join(
             active_advertisers(self.advertiser_ids), "advertiser_id", "left_semi")
@@ -203,10 +195,6 @@ class StreamingRankings:
 
     # --- outputs ------------------------------------------------------------------------
 
-    def counts(self, log: str) -> DataFrame:
-        schema = EVENT_COUNTS if log == "ads_views" else VIEW_COUNTS
-        return results.read_table(self.spark, self.layout.counts(log), schema)
-
     def rankings(self, model: str) -> DataFrame:
         return results.read_table(self.spark, self.layout.rankings(model), model)
 

@@ -96,3 +96,41 @@ def test_open_ended_stream_ranks_later_days(spark, tmp_path):
 def test_relational_staging_types_and_names():
     assert [f.name for f in T.StructType.fromDDL(jdbc.staging_column_types())] == ["advertiser_id", "product_id"]
     assert ("serving", "top") in jdbc.table_names("serving.top") and (None, "TOP") in jdbc.table_names("top")
+
+
+def test_backfill_continues_at_the_day_it_stopped(spark, tmp_path, monkeypatch):
+    def backfill() -> DailyJob:
+        source = job(spark, str(tmp_path), FIRST)
+        return DailyJob(spark, source.ads_views, source.product_views, source.advertiser_ids, source.layout,
+                        FIRST, FIRST + dt.timedelta(days=11), days_per_load=7)
+
+    loaded = []
+    load = DailyJob.load
+    monkeypatch.setattr(DailyJob, "load", lambda self, model, days, stage: (loaded.append((model, len(days))),
+                                                                            load(self, model, days, stage)))
+    backfill().run(until=f"load_top_ctr_{FIRST + dt.timedelta(days=9)}")
+    assert loaded == [(TOP_CTR, 7), (TOP_CTR, 3)]
+    backfill().run()
+    assert loaded[2:] == [(TOP_CTR, 2), (TOP_PRODUCT, 7), (TOP_PRODUCT, 5)]
+    assert products(backfill(), TOP_PRODUCT) == {(FIRST, "p1"), (SECOND, "p1")}
+
+
+@pytest.mark.parametrize("product", ["two\nlines\r", "", " 007 "])
+def test_any_id_passes_through_the_job(spark, tmp_path, product):
+    run = job(spark, str(tmp_path), FIRST, product)
+    run.run()
+    assert products(run, TOP_CTR) == products(run, TOP_PRODUCT) == {(FIRST, product)}
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    ids = spark.createDataFrame([("A",)], "advertiser_id string")
+    table = str(tmp_path / "stored")
+    results.create_table(spark, table, TOP_PRODUCT, load(spark, "p0", 7))
+    stream = StreamingRankings(spark, ids, StreamLayout(str(tmp_path / "job")), FIRST, stored={TOP_PRODUCT: table})
+    stream._save_first_rows(TOP_PRODUCT)
+    handle = stream._batch_handler("product_views", rank=True)
+    batches = [spark.createDataFrame([(FIRST, "A", product)], "date date, advertiser_id string, product_id string")
+               for product in ("p1", "p1", "p2")]
+    for number in (0, 1, 1, 2, 2):
+        handle(batches[number], number)
+    assert stored(spark, table) == {("p0", 7), ("p1", 2), ("p2", 1)}
