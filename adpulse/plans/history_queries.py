@@ -1,19 +1,23 @@
 """Reports over the stored ranking histories of a data folder.
 
 These answer the serving questions (recommendations, statistics, history)
-and audit the stored tables. ``*_SQL`` constants are DuckDB statements over
+and audit the stored tables. Advertiser, day and model are keywords with
+defaults. ``*_SQL`` constants are DuckDB statements over
 the folder's tables, written independently of the Spark plans, used to test
 them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import audits, changes, serving, stats
 from adpulse.plans.defaults import RUN_DATE, SPOTLIGHT_ADVERTISER
-from adpulse.schemas import TOP_CTR, TOP_PRODUCT
+from adpulse.schemas import MODELS, TOP_CTR, TOP_PRODUCT
 from adpulse.sources import tables
 
 
@@ -189,11 +193,11 @@ RECOMMENDATIONS_ROUTE_SQL = (
     "WHERE advertiser_id = 'F6TQJ3TWVCAJ1' AND date = DATE '2024-05-02'), []::VARCHAR[])")
 
 
-def recommendations_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spotlight advertiser's recommendation lists on the run date, one row per model."""
-    ctr_list = serving.recommendations(_ctr(spark, data_dir), TOP_CTR, SPOTLIGHT_ADVERTISER, RUN_DATE)
-    product_list = serving.recommendations(_product(spark, data_dir), TOP_PRODUCT, SPOTLIGHT_ADVERTISER, RUN_DATE)
-    return ctr_list.unionByName(product_list)
+def recommendations_route(spark: SparkSession, data_dir: str, advertiser: str = SPOTLIGHT_ADVERTISER,
+                          day: dt.date = RUN_DATE, models: tuple[str, ...] = MODELS) -> DataFrame:
+    """An advertiser's recommendation lists on a day, one row per model."""
+    lists = [serving.recommendations(tables.stored_results(spark, data_dir, model), model, advertiser, day) for model in models]
+    return reduce(DataFrame.unionByName, lists)
 
 
 ALL_RECOMMENDATIONS_SQL = (
@@ -206,9 +210,9 @@ ALL_RECOMMENDATIONS_SQL = (
     "WHERE p.advertiser_id = i.advertiser_id AND p.date = DATE '2024-05-02'), []::VARCHAR[]) FROM ids i")
 
 
-def all_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_recommendations(spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE) -> DataFrame:
     """Run-date recommendation lists of every stored advertiser for both models."""
-    return serving.all_recommendations(_ctr(spark, data_dir), _product(spark, data_dir), RUN_DATE)
+    return serving.all_recommendations(_ctr(spark, data_dir), _product(spark, data_dir), day)
 
 
 def _history_sql(advertiser_filter: str) -> str:
@@ -226,9 +230,10 @@ HISTORY_ROUTE_SQL = (
     f"FROM (SELECT {_history_sql(repr(SPOTLIGHT_ADVERTISER))})")
 
 
-def history_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_route(spark: SparkSession, data_dir: str,
+                  advertiser: str = SPOTLIGHT_ADVERTISER, day: dt.date = RUN_DATE) -> DataFrame:
     """The spotlight advertiser's recent history of both models as one nested record."""
-    return serving.history(_ctr(spark, data_dir), _product(spark, data_dir), SPOTLIGHT_ADVERTISER, RUN_DATE)
+    return serving.history(_ctr(spark, data_dir), _product(spark, data_dir), advertiser, day)
 
 
 HISTORY_EXPLODED_SQL = (
@@ -240,9 +245,10 @@ HISTORY_EXPLODED_SQL = (
     "WHERE advertiser_id = 'F6TQJ3TWVCAJ1' AND date >= DATE '2024-04-25'")
 
 
-def history_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_exploded(spark: SparkSession, data_dir: str,
+                     advertiser: str = SPOTLIGHT_ADVERTISER, day: dt.date = RUN_DATE) -> DataFrame:
     """The spotlight advertiser's recent history, one row per list element with its position."""
-    return serving.history_rows(_ctr(spark, data_dir), _product(spark, data_dir), SPOTLIGHT_ADVERTISER, RUN_DATE)
+    return serving.history_rows(_ctr(spark, data_dir), _product(spark, data_dir), advertiser, day)
 
 
 ALL_HISTORIES_SQL = (
@@ -251,9 +257,9 @@ ALL_HISTORIES_SQL = (
     f"(SELECT i.advertiser_id, {_history_sql('i.advertiser_id')} FROM ids i)")
 
 
-def all_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_histories(spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE) -> DataFrame:
     """Recent history records as of the run date for every stored advertiser."""
-    return serving.all_histories(_ctr(spark, data_dir), _product(spark, data_dir), RUN_DATE)
+    return serving.all_histories(_ctr(spark, data_dir), _product(spark, data_dir), day)
 
 
 # --- Audits ---------------------------------------------------------------------------------------
@@ -270,11 +276,11 @@ STALE_RECOMMENDATIONS_SQL = (
     f"{_stale_sql('TOP_CTR', 'topctr_results')} UNION ALL {_stale_sql('TOP_PRODUCT', 'topproduct_results')}")
 
 
-def stale_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_recommendations(spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE) -> DataFrame:
     """Active advertisers without stored rows on the run date, per model, with their last earlier day."""
     ids = tables.advertiser_ids(spark, data_dir)
-    return audits.stale_advertisers(ids, _ctr(spark, data_dir), TOP_CTR, RUN_DATE).unionByName(
-        audits.stale_advertisers(ids, _product(spark, data_dir), TOP_PRODUCT, RUN_DATE))
+    return audits.stale_advertisers(ids, _ctr(spark, data_dir), TOP_CTR, day).unionByName(
+        audits.stale_advertisers(ids, _product(spark, data_dir), TOP_PRODUCT, day))
 
 
 def _gaps_sql(model: str, table: str) -> str:

@@ -1,14 +1,16 @@
 """Reports computed from the raw logs of a data folder.
 
 Each function takes a session and a data folder and returns a lazy
-DataFrame. Where a report's result can be stated in SQL, a DuckDB statement
-over the folder's tables (as views under their names) sits beside it as a
+DataFrame; the day or range is a keyword with a default. Where a report's
+result can be stated in SQL, a DuckDB statement over the folder's tables (as views under their names) sits beside it as a
 ``*_SQL`` constant; it is written independently of the Spark plan and is
 used to test it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import coverage as cov
@@ -106,9 +108,9 @@ FILTER_ADS_VIEWS_SQL = (
     "WHERE date = DATE '2024-05-02'")
 
 
-def filter_ads_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_ads_views(spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE) -> DataFrame:
     """Ad rows of active advertisers on the run date, as the daily job's first step sees them."""
-    return _ads(spark, data_dir, RUN_DATE, RUN_DATE).select("advertiser_id", "product_id", "type", "date")
+    return _ads(spark, data_dir, day, day).select("advertiser_id", "product_id", "type", "date")
 
 
 FILTER_PRODUCT_VIEWS_SQL = (
@@ -116,9 +118,9 @@ FILTER_PRODUCT_VIEWS_SQL = (
     "WHERE date = DATE '2024-05-02'")
 
 
-def filter_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_product_views(spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE) -> DataFrame:
     """View rows of active advertisers on the run date."""
-    return _views(spark, data_dir, RUN_DATE, RUN_DATE).select("advertiser_id", "product_id", "date")
+    return _views(spark, data_dir, day, day).select("advertiser_id", "product_id", "date")
 
 
 # --- Counts and rankings over every log day ---------------------------------------------
@@ -128,9 +130,9 @@ CTR_BY_PRODUCT_SQL = (
     "CAST(click AS BIGINT) AS click, CAST(impression AS BIGINT) AS impression, ctr FROM scored")
 
 
-def ctr_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_by_product(spark: SparkSession, data_dir: str, start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """Clicks, impressions and CTR per advertiser, product and day, before any cut."""
-    return event_counts(_ads(spark, data_dir))
+    return event_counts(_ads(spark, data_dir, start, end))
 
 
 VIEWS_BY_PRODUCT_SQL = (
@@ -138,9 +140,10 @@ VIEWS_BY_PRODUCT_SQL = (
     f"FROM views WHERE {_RANGE} AND product_id IS NOT NULL GROUP BY date, advertiser_id, product_id")
 
 
-def views_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_by_product(spark: SparkSession, data_dir: str,
+                     start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """View counts per advertiser, product and day, before the cut."""
-    return view_counts(_views(spark, data_dir))
+    return view_counts(_views(spark, data_dir, start, end))
 
 
 POSITIVE_CTR_PRODUCTS_SQL = (
@@ -150,27 +153,29 @@ POSITIVE_CTR_PRODUCTS_SQL = (
     "FROM scored WHERE ctr > 0")
 
 
-def positive_ctr_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def positive_ctr_products(spark: SparkSession, data_dir: str,
+                          start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """Every product with positive CTR per advertiser and day, with its full rank (no cut)."""
-    ranked = full_rank_within_day(positive_ctr(event_counts(_ads(spark, data_dir))), "ctr")
+    ranked = full_rank_within_day(positive_ctr(event_counts(_ads(spark, data_dir, start, end))), "ctr")
     return ranked.select("date", "advertiser_id", "product_id", "click", "impression", "ctr", "rank")
 
 
 TOP_CTR_RANGE_SQL = f"{_TOP_CTR_BODY} SELECT * FROM top"
 
 
-def top_ctr_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ctr_range(spark: SparkSession, data_dir: str, start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """TOP_CTR for every log day: up to 20 products per active advertiser, or a placeholder."""
     ids = tables.advertiser_ids(spark, data_dir)
-    return top_ctr(_ads(spark, data_dir), ids, LOG_START, LOG_END)
+    return top_ctr(_ads(spark, data_dir, start, end), ids, start, end)
 
 
 TOP_PRODUCT_RANGE_SQL = f"{_TOP_PRODUCT_BODY} SELECT * FROM top"
 
 
-def top_product_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_product_range(spark: SparkSession, data_dir: str,
+                      start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """TOP_PRODUCT for every log day: up to 20 most viewed products per advertiser seen that day."""
-    return top_product(_views(spark, data_dir))
+    return top_product(_views(spark, data_dir, start, end))
 
 
 # --- Placeholders and coverage -------------------------------------------------------------
@@ -183,10 +188,11 @@ CTR_PLACEHOLDERS_SQL = (
     "AND s.advertiser_id = a.advertiser_id AND s.ctr > 0)")
 
 
-def ctr_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_placeholders(spark: SparkSession, data_dir: str,
+                     start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """Active advertiser-days whose TOP_CTR is the placeholder, with the reason."""
     ids = tables.advertiser_ids(spark, data_dir)
-    return cov.ctr_placeholder_reasons(_ads(spark, data_dir), ids, LOG_START, LOG_END)
+    return cov.ctr_placeholder_reasons(_ads(spark, data_dir, start, end), ids, start, end)
 
 
 PRODUCT_PLACEHOLDERS_SQL = (
@@ -194,9 +200,10 @@ PRODUCT_PLACEHOLDERS_SQL = (
     f"WHERE {_RANGE} GROUP BY date, advertiser_id HAVING count(product_id) = 0")
 
 
-def product_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_placeholders(spark: SparkSession, data_dir: str,
+                         start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """Advertiser-days with view rows, none of them with a product."""
-    return cov.product_placeholder_days(_views(spark, data_dir))
+    return cov.product_placeholder_days(_views(spark, data_dir, start, end))
 
 
 ADVERTISER_DAILY_CTR_SQL = (
@@ -208,9 +215,10 @@ ADVERTISER_DAILY_CTR_SQL = (
     "CASE WHEN impression = 0 THEN 0.0::DOUBLE ELSE click::DOUBLE / impression END AS ctr FROM c")
 
 
-def advertiser_daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def advertiser_daily_ctr(spark: SparkSession, data_dir: str,
+                         start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """CTR per active advertiser and day over all its typed ad rows, whatever the product."""
-    return cov.advertiser_ctr(_ads(spark, data_dir))
+    return cov.advertiser_ctr(_ads(spark, data_dir, start, end))
 
 
 COVERAGE_BY_DAY_SQL = (
@@ -231,9 +239,10 @@ COVERAGE_BY_DAY_SQL = (
     "FROM days d")
 
 
-def coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_day(spark: SparkSession, data_dir: str,
+                    start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """Per log day: active advertisers, and each model's ranked and placeholder advertisers and rows."""
-    return cov.coverage(top_ctr_range(spark, data_dir), top_product_range(spark, data_dir), LOG_START, LOG_END)
+    return cov.coverage(top_ctr_range(spark, data_dir, start, end), top_product_range(spark, data_dir, start, end), start, end)
 
 
 # --- Advertiser traffic ------------------------------------------------------------------------
@@ -265,9 +274,10 @@ def inactive_advertiser_traffic(spark: SparkSession, data_dir: str) -> DataFrame
                                     tables.advertiser_ids(spark, data_dir))
 
 
-def approx_daily_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_active_products(spark: SparkSession, data_dir: str,
+                                 start: dt.date = LOG_START, end: dt.date = LOG_END) -> DataFrame:
     """Estimated distinct products with ad or view activity per active advertiser and log day."""
-    return cov.daily_active_products(_ads(spark, data_dir), _views(spark, data_dir))
+    return cov.daily_active_products(_ads(spark, data_dir, start, end), _views(spark, data_dir, start, end))
 
 
 # --- Log validation ---------------------------------------------------------------------------
