@@ -2,9 +2,9 @@
 
 Each function takes a session and a data folder and returns a lazy
 DataFrame; the day or range is a keyword with a default. Where a report's
-result can be stated in SQL, a DuckDB statement over the folder's tables (as views under their names) sits beside it as a
-``*_SQL`` constant; it is written independently of the Spark plan and is
-used to test it.
+result can be stated in SQL, a DuckDB statement over the folder's tables (as
+views under their names) sits beside it as a ``*_SQL`` constant; it is written
+independently of the Spark plan and is used to test it.
 """
 
 from __future__ import annotations
