@@ -7,10 +7,13 @@ share (optimal densification), so two documents agree in a bin as often as
 their sets overlap. Groups of bins form bands; documents that agree in a band
 share a bucket.
 
-A bucket of n documents yields n - 1 candidates, a star around one of them,
-and each band picks its centres anew, so a large group of copies is tied
-together by many centres and never by all its pairs. Candidates count as
-links only after their full shingle sets were compared.
+A bucket of n documents first yields n - 1 candidates, a star around the one
+that shares most buckets with others. Candidates count as links only after
+their full shingle sets were compared. Where a bucket's documents are not all
+connected by then, more of them become centres, each compared with those that
+no links connect it to yet. This goes on until every two documents of a bucket
+are connected or were compared, so a large group of copies costs few
+comparisons and no link in a bucket is lost.
 """
 
 from __future__ import annotations
@@ -109,6 +112,49 @@ def confirmed(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def connected(classes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The component of each of ``classes`` (first, n_shingles, buckets) that links to another one, as ``id`` and ``component``."""
+    bucket = ["band", "bucket"]
+    members = classes.select("first", "n_shingles", F.col("first").alias("component"), F.posexplode("buckets").alias(*bucket))
+    labels = sets = None
+    compared, parts = [], 1
+    while True:
+        # Only buckets with several components can hold a link that joins anything.
+        apart = (members.groupBy(bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+                 .filter("low < high").select(*bucket, "n"))
+        members = stored(members.join(apart, bucket), "members")
+        if members.isEmpty():
+            return classes.select(F.col("first").alias("id"), F.col("first").alias("component")).limit(0) if labels is None else labels
+        if sets is None:
+            ends = stored(members.select(F.col("first").alias("id")).distinct(), "ends")
+            sets = stored(shingle_sets(rows.join(ends, "id", "left_semi"), size), "sets")
+        # A few centres at first, as each link found spares comparisons; at last every member is one.
+        part = F.pmod(F.xxhash64("first", "band"), F.lit(parts)) if parts <= 64 else F.col("first")
+        weights = members.groupBy("first").agg(F.sum("n").alias("weight"))
+        best = F.max(F.struct("weight", F.xxhash64("first").alias("draw"), F.col("first").alias("centre"),
+                              F.col("n_shingles").alias("n_centre"), F.col("component").alias("around"))).alias("best")
+        centres = stored(members.join(weights, "first").groupBy(*bucket, part.alias("part"))
+                         .agg(best).select(*bucket, "best.centre", "best.n_centre", "best.around"), "centres")
+        pairs = (members.join(centres, bucket).filter("component != around")
+                 .filter(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent)
+                 .select(F.least("first", "centre").alias("a"), F.greatest("first", "centre").alias("b")).distinct())
+        for earlier in compared:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        compared.append(pairs)
+        links = stored(confirmed(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+                                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"), percent), "links")
+        # A centre is done with its bucket: it was compared with all that it was not connected to.
+        members = (members.join(centres.select(*bucket, F.col("centre").alias("first")), [*bucket, "first"], "left_anti")
+                   .select("first", "n_shingles", "component", *bucket))
+        if not links.isEmpty():
+            known = links if labels is None else links.union(labels.select("id", "component"))
+            labels = components(known)
+            members = (members.drop("component").join(labels.withColumnRenamed("id", "first"), "first", "left")
+                       .withColumn("component", F.coalesce("component", "first")))
+        parts *= 8
+
+
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 size: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have at least ``percent`` % in common.
@@ -126,19 +172,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     groups = (sketched.filter("n_shingles > 0").groupBy("low", "high", "n_shingles")
               .agg(F.min("id").alias("first"), F.first("buckets").alias("buckets")))
     classes = stored(groups, "classes")
-    members = classes.select("first", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
-    centres = (members.groupBy("band", "bucket")
-               .agg(F.min(F.struct(F.xxhash64("first", "band").alias("draw"), F.col("first").alias("centre"),
-                                   F.col("n_shingles").alias("n_centre"))).alias("least"), F.count(F.lit(1)).alias("n"))
-               .filter("n > 1").select("band", "bucket", "least.centre", "least.n_centre"))
-    pairs = stored(members.join(centres, ["band", "bucket"]).filter(F.col("first") != F.col("centre"))
-                   .filter(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent)
-                   .select(F.least("first", "centre").alias("a"), F.greatest("first", "centre").alias("b")).distinct(), "pairs")
-    ends = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ends")
-    sets = stored(shingle_sets(rows.join(ends, "id", "left_semi"), size), "sets")
-    links = confirmed(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-                      .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"), percent)
-    joined = components(links).withColumnRenamed("id", "first")
+    joined = connected(classes, rows, size, percent).withColumnRenamed("id", "first")
     named = (classes.join(joined, "first", "left")
              .select("low", "high", "n_shingles", F.coalesce("component", "first").alias("component")))
     return (sketched.join(named, ["low", "high", "n_shingles"], "left")

@@ -37,6 +37,28 @@ def test_groups_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_copies_edited_separately_stay_with_their_original(spark):
+    draw = np.random.default_rng(4)
+    original, texts = [f"w{k}" for k in range(300)], []
+    for copy in range(300):  # 80 % in common with the original, about 66 % with each other
+        words = list(original)
+        for place in draw.choice(np.arange(2, 298, 5), 7, replace=False):
+            words[place] = f"c{copy}x{place}"
+        texts.append(" ".join(words))
+    texts.insert(170, " ".join(original))
+    sets = [shingle_set(text) for text in texts]
+    assert all(100 * len(s & sets[170]) >= 75 * len(s | sets[170]) for s in sets)
+    got = near_groups(documents(spark, texts)).collect()
+    assert {row.component_id for row in got} == {0}
+
+
+def test_links_between_neighbours_of_a_chain_are_found(spark):
+    words = [f"w{k}" for k in range(1200)]
+    texts = [" ".join(words[start:start + 300]) for start in range(0, 900, 30)]  # only neighbours have 75 % in common
+    got = near_groups(documents(spark, texts)).collect()
+    assert {row.component_id for row in got} == {0}
+
+
 def test_empty_table(spark):
     assert near_groups(documents(spark, [])).count() == 0
 
