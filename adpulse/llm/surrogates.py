@@ -23,7 +23,7 @@ from adpulse.llm.storage import stored
 # What is looked for, the first match at a place wins.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b[0-9a-f]{32,64}\b|\bgh[pousr]_\w{36}\b|\bsk-\w{20,}\b",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b[0-9A-Fa-f]{32,64}\b|\bgh[pousr]_\w{36}\b|\bsk-\w{20,}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b(?!\.\d)",
     "card": r"\b[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}\b",
@@ -35,7 +35,7 @@ PATTERNS = {
 FINDER = re.compile("|".join(f"(?P<{name}>{pattern})".replace("\\1", f"(?P=gap_{name})").replace("([ -]?)", f"(?P<gap_{name}>[ -]?)")
                              for name, pattern in PATTERNS.items()))
 # Every match holds one of these short signs, and none holds a line break or any of the other breaks.
-HINT = re.compile(r"\d[ ().-]{0,2}\d|@|AKIA|\bgh[pousr]_|\bsk-|\b[0-9a-f]{32}|\b(?:M[rs]|Mrs|Mme|Herr|Frau|Sra?|г-жа|г-н)\b")
+HINT = re.compile(r"\d[ ().-]{0,2}\d|@|AKIA|\bgh[pousr]_|\bsk-|\b[0-9A-Fa-f]{32}|\b(?:M[rs]|Mrs|Mme|Herr|Frau|Sra?|г-жа|г-н)\b")
 BREAKS = "\n,;"
 NEXT_BREAK = re.compile(f"[{BREAKS}]")
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "greek": "αβγδεζηθικλμνξοπρστυφχψω", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
@@ -71,7 +71,8 @@ def check_digit(digits: list[int]) -> int:
 def like(character: str, number: int, hexadecimal: bool) -> str:
     """Another character of the same kind, case and script."""
     if hexadecimal:
-        return "0123456789abcdef"[number % 16]
+        digit = "0123456789abcdef"[number % 16]
+        return digit.upper() if character.isupper() else digit
     if character.isdigit():
         return str(number % 10)
     if not character.isalpha():
@@ -93,10 +94,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         name, _, host = value.rpartition("@")
         host, dot, ending = host.rpartition(".")
         return "".join(like(c, next(numbers), False) for c in name) + "@" + "".join(like(c, next(numbers), False) for c in host) + dot + ending
-    plain = kind == "secret" and re.fullmatch("[0-9a-f]+", value) is not None
+    plain = kind == "secret" and re.fullmatch("[0-9A-Fa-f]+", value) is not None
     fixed = {"secret": 4 if value.startswith(("AKIA", "gh")) else 3 if value.startswith("sk-") else 0, "iban": 2, "card": 1,
              "phone": len(re.match(r"\+?\d*", value)[0]) if value.startswith("+") else 0}.get(kind, 0)
     new = value[:fixed] + "".join(like(c, next(numbers), plain) for c in value[fixed:])
+    if plain and value.isupper():
+        return new.upper()
     if kind == "card":
         digits = [int(c) for c in new if c.isdigit()]
         return new[:-1] + str(check_digit(digits[:-1]))
