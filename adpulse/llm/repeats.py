@@ -117,7 +117,7 @@ class Shard:
         copies = np.bincount(which, minlength=len(lengths))
         valid = np.arange(len(text)) - np.repeat(begins, lengths) <= np.repeat(lengths - self.width, lengths)
         words = words_at(text)
-        order = suffix_array(words, self.width)
+        order = suffix_array(words, len(text))  # common prefixes need the full order
         group = np.cumsum(common_prefixes(words, order, self.width) < self.width)
         weight = np.bincount(group, np.where(valid, np.repeat(copies, lengths), 0)[order])
         repeated = np.zeros(len(text), bool)

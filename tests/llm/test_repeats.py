@@ -61,6 +61,19 @@ def test_pieces_merge(piece_bytes):
     assert found == {(doc, k) for doc, text in enumerate(texts) for k in range(len(text) - 199) if counts[text[k:k + 200]] > 1}
 
 
+def test_long_shared_runs_do_not_mark_what_follows():
+    draw, texts = np.random.default_rng(6), []
+    for shared in range(256, 336, 2):
+        run = draw.integers(97, 100, shared).astype(np.uint8).tobytes()
+        texts += [run + end + draw.integers(97, 100, 335 - shared).astype(np.uint8).tobytes() for end in (b"z", b"y")]
+    shard, found = Shard(200, 1 << 20), set()
+    for doc, text in enumerate(texts):
+        found |= {(doc, k) for doc, a, b in shard.add(1, doc, 0, text) for k in range(a, b + 1)}
+    found |= {(doc, k) for doc, a, b in shard.finish() for k in range(a, b + 1)}
+    counts = Counter(text[k:k + 200] for text in texts for k in range(len(text) - 199))
+    assert found == {(doc, k) for doc, text in enumerate(texts) for k in range(len(text) - 199) if counts[text[k:k + 200]] > 1}
+
+
 def test_suffix_array_and_prefixes():
     for seed, letters in ((0, 2), (1, 4), (2, 250)):
         text = np.random.default_rng(seed).integers(1, 1 + letters, 700).astype(np.uint8)
