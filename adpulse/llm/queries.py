@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.alignment import aligned
+from adpulse.llm.archives import read_archives, write_archives
 from adpulse.llm.decontamination import contamination
 from adpulse.llm.exact_dedup import exact_groups
 from adpulse.llm.language_model import language_scores
@@ -16,7 +18,8 @@ from adpulse.llm.sharding import shuffled_shards
 from adpulse.llm.storage import table
 from adpulse.llm.surrogates import pseudonymised
 from adpulse.llm.toxicity import fit_toxicity, toxicity
-from adpulse.llm.word_tokens import default_tokenizer
+from adpulse.llm.word_tokens import default_tokenizer, tokenizer_file
+from adpulse.session import new_work_dir
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +93,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with what stays of it without long repeated passages."""
     return (without_repeats(table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from archives that store each payload once."""
+    path = new_work_dir(spark, "archives")
+    write_archives(table(spark, folder, "pages"), path)
+
+    def page(urn: str) -> Column:
+        return F.url_decode(F.regexp_extract(urn, "^<urn:page:(.*)>$", 1)).cast("long")
+
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), F.substring_index("digest", ":", -1)).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its links between the tokens of two public tokenizers, and how common they are."""
+    return aligned(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -21,9 +21,14 @@ ENDING = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?= |$)")
 ENCODERS: dict[str, WordEncoder] = {}
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
 def default_tokenizer() -> str:
-    """The word tokenizer's file in the folder that TOKENIZER_DIR names."""
-    return str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The word tokenizer's file."""
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def split_words(text: str) -> list[bytes]:
