@@ -11,9 +11,10 @@ from adpulse.llm.storage import stored
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from each end of the edges ``a``, ``b``.
 
-    Returns ``id`` and ``component`` for every id in an edge. Each round takes
-    the smallest label among the neighbours and then the label of that label,
-    so distances shrink by more than half each time.
+    Returns ``id`` and ``component`` for every id in an edge. Each round gives
+    an id the smallest label among its neighbours and passes that on to the id
+    that its old label names, so whole groups move together. It then follows
+    the new label to that one's own label. Long paths thus take few rounds.
     """
     both = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
     labels = stored(both.groupBy("a").agg(F.min("b").alias("b"))
@@ -21,9 +22,11 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         near = (both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))
                 .withColumnRenamed("a", "id"))
-        lower = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("next"))
+        lower = stored(labels.join(near, "id").select("id", "component", F.least("component", "near").alias("next")), "lower")
+        passed = (lower.filter("next < component").groupBy(F.col("component").alias("id")).agg(F.min("next").alias("passed")))
+        reached = lower.join(passed, "id", "left").select("id", "component", F.least("next", "passed").alias("next"))
         beyond = labels.select(F.col("id").alias("next"), F.col("component").alias("beyond"))
-        updated = stored(lower.join(beyond, "next").select(
+        updated = stored(reached.join(beyond, "next").select(
             "id", F.least("next", "beyond").alias("component"),
             (F.least("next", "beyond") < F.col("component")).alias("changed")), "labels")
         labels = updated.select("id", "component")

@@ -7,13 +7,13 @@ share (optimal densification), so two documents agree in a bin as often as
 their sets overlap. Groups of bins form bands; documents that agree in a band
 share a bucket.
 
-A bucket of n documents first yields n - 1 candidates, a star around the one
-that shares most buckets with others. Candidates count as links only after
-their full shingle sets were compared. Where a bucket's documents are not all
-connected by then, more of them become centres, each compared with those that
-no links connect it to yet. This goes on until every two documents of a bucket
-are connected or were compared, so a large group of copies costs few
-comparisons and no link in a bucket is lost.
+A bucket of n documents yields at most n - 1 candidates, a star around the one
+that shares most buckets with others, since copies look most like what they were
+copied from. Candidates count as links only after their full shingle sets were
+compared. Documents that no link connects to their bucket's star then get a
+second star, and after that one star in each of the smaller buckets that further
+bands split theirs into. Copies that even those stars miss are lost, so the number of
+comparisons never grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from adpulse.llm.storage import stored
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 BINS = 128
 ROWS = 4  # bins in a band
+SPLITS = (1, 5, 11)  # distances to the bands that split what two stars left apart
 DONORS = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)
 EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 
@@ -116,25 +117,29 @@ def connected(classes: DataFrame, rows: DataFrame, size: int, percent: int) -> D
     """The component of each of ``classes`` (first, n_shingles, buckets) that links to another one, as ``id`` and ``component``."""
     bucket = ["band", "bucket"]
     members = classes.select("first", "n_shingles", F.col("first").alias("component"), F.posexplode("buckets").alias(*bucket))
-    labels = sets = None
-    compared, parts = [], 1
-    while True:
+    labels = classes.select(F.col("first").alias("id"), F.col("first").alias("component")).limit(0)
+    sets, compared = None, []
+    for step in ("first star", "second star", "split buckets"):
+        if step == "split buckets":
+            other = [F.pmod(F.col("band") + distance, F.lit(BINS // ROWS)) for distance in SPLITS]
+            parts = F.array(*[F.struct(band.alias("band"), F.xxhash64("bucket", F.lit(distance), F.get("buckets", band)).alias("bucket"))
+                              for distance, band in zip(SPLITS, other, strict=True)])
+            members = (members.join(classes.select("first", "buckets"), "first")
+                       .select("first", "n_shingles", "component", F.inline(parts)))
         # Only buckets with several components can hold a link that joins anything.
         apart = (members.groupBy(bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
                  .filter("low < high").select(*bucket, "n"))
         members = stored(members.join(apart, bucket), "members")
         if members.isEmpty():
-            return classes.select(F.col("first").alias("id"), F.col("first").alias("component")).limit(0) if labels is None else labels
+            break
         if sets is None:
             ends = stored(members.select(F.col("first").alias("id")).distinct(), "ends")
             sets = stored(shingle_sets(rows.join(ends, "id", "left_semi"), size), "sets")
-        # A few centres at first, as each link found spares comparisons; at last every member is one.
-        part = F.pmod(F.xxhash64("first", "band"), F.lit(parts)) if parts <= 64 else F.col("first")
         weights = members.groupBy("first").agg(F.sum("n").alias("weight"))
         best = F.max(F.struct("weight", F.xxhash64("first").alias("draw"), F.col("first").alias("centre"),
                               F.col("n_shingles").alias("n_centre"), F.col("component").alias("around"))).alias("best")
-        centres = stored(members.join(weights, "first").groupBy(*bucket, part.alias("part"))
-                         .agg(best).select(*bucket, "best.centre", "best.n_centre", "best.around"), "centres")
+        centres = stored(members.join(weights, "first").groupBy(bucket).agg(best)
+                         .select(*bucket, "best.centre", "best.n_centre", "best.around"), "centres")
         pairs = (members.join(centres, bucket).filter("component != around")
                  .filter(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent)
                  .select(F.least("first", "centre").alias("a"), F.greatest("first", "centre").alias("b")).distinct())
@@ -148,11 +153,10 @@ def connected(classes: DataFrame, rows: DataFrame, size: int, percent: int) -> D
         members = (members.join(centres.select(*bucket, F.col("centre").alias("first")), [*bucket, "first"], "left_anti")
                    .select("first", "n_shingles", "component", *bucket))
         if not links.isEmpty():
-            known = links if labels is None else links.union(labels.select("id", "component"))
-            labels = components(known)
+            labels = components(links.union(labels.select("id", "component")))
             members = (members.drop("component").join(labels.withColumnRenamed("id", "first"), "first", "left")
                        .withColumn("component", F.coalesce("component", "first")))
-        parts *= 8
+    return labels
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -8,6 +8,7 @@ import numpy as np
 
 from adpulse.llm.components import components
 from adpulse.llm.near_dedup import BINS, ROWS, bands, near_groups
+from adpulse.llm.storage import stored
 from tests.llm.samples import documents
 
 
@@ -76,3 +77,12 @@ def test_signatures_agree_as_often_as_sets_overlap():
         left, right = bands(np.sort(pool[:60])), bands(np.sort(pool[10:]))
         agree.append(np.mean(left == right))
     assert abs(np.mean(agree) - (50 / 70) ** ROWS) < 0.05 and len(left) == BINS // ROWS
+
+
+def test_components_of_an_adverse_path_take_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("adpulse.llm.components.stored", lambda frame, name: written.append(name) or stored(frame, name))
+    path = [0, *range(300, 0, -1)]
+    got = components(spark.createDataFrame(list(zip(path, path[1:], strict=False)), "a long, b long")).collect()
+    assert {r.component for r in got} == {0} and len(got) == 301
+    assert written.count("labels") < 20
