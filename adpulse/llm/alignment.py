@@ -39,7 +39,8 @@ from adpulse.llm.storage import stored
 SPACE = "▁"  # how the piece tokenizer writes a space
 # A space alone between two words starts a token of both; next to other white space it may belong to a longer one.
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
+TOGETHER = 256  # texts whose new words are tokenized at once
 BLOCK_LINKS = 3_000_000
 ALIGNERS: dict[bytes, Aligner] = {}
 ROWS = ("block long, place int, id long, n_a long, n_b long, n_groups long, n_links long, groups string,"
@@ -106,20 +107,23 @@ class Aligner:
             if next_b <= next_a:
                 j, end_b = j + 1, next_b
             if next_a == next_b:
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
+                groups.append(f"{a[from_a]}|{b[from_b]}" if i == from_a + 1 and j == from_b + 1 else
+                              ",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
                 from_a, from_b = i, j
         return ";".join(groups), links
 
-    def document(self, text: str | None) -> np.ndarray:
-        """Indexes of a text's words; empty if it has no tokens."""
-        if not text:
-            return np.zeros(0, np.int64)
-        words = BETWEEN.split(text)
-        new = set(words).difference(self.known)
-        if new:
-            self.learn(list(new))
-        found = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        return found if (self.sizes[found, 2] >= 0).all() else found[:0]
+    def documents(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Indexes of each text's words; none if it has no tokens."""
+        for k in range(0, len(texts), TOGETHER):
+            if len(self.known) > KEPT_WORDS:
+                self.forget()
+            cut = [BETWEEN.split(text) if text else [] for text in texts[k:k + TOGETHER]]
+            new = set().union(*cut).difference(self.known)
+            if new:
+                self.learn(list(new))
+            for words in cut:
+                found = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+                yield found if (self.sizes[found, 2] >= 0).all() else found[:0]
 
     def links_of(self, words: np.ndarray) -> np.ndarray:
         """All links of the words in turn."""
@@ -200,10 +204,7 @@ def indexed(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for i, text in zip(batch.column("id").to_pylist(), batch.column("body"), strict=True):
-                if len(known.known) > KEPT_WORDS:
-                    known.forget()
-                words = known.document(text.as_py())
+            for i, words in zip(batch.column("id").to_pylist(), known.documents(batch.column("body").to_pylist()), strict=True):
                 n_a, n_b, n_groups, n_links = known.sizes[words].sum(axis=0).tolist()
                 groups = hashlib.sha256(";".join(map(known.texts.__getitem__, words.tolist())).encode()).hexdigest() if n_a else ""
                 if held and (waiting + n_links > BLOCK_LINKS or len(held) == 1 << 16):
@@ -269,7 +270,8 @@ def aligned(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_colum
     counts = stored(found.groupBy("a", "b").agg(F.sum("documents").alias("count")), "counts")
     highest = counts.groupBy("a").agg(F.max("count").alias("highest"))
     ranked = stored(counts.join(highest, "a").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best")), "ranked")
-    sums = scored(found.join(ranked, ["a", "b"]).select("block", "planes", "count", "best")
+    # Nothing bounds the number of pairs, so their table is never sent to all tasks.
+    sums = scored(found.join(ranked.hint("merge"), ["a", "b"]).select("block", "planes", "count", "best")
                   .repartition("block").sortWithinPartitions("block"))
     return (index.filter("place IS NOT NULL").select("block", "place", "id", "n_a", "n_b", "n_groups", "n_links", "groups")
             .join(sums, ["block", "place"], "left")
