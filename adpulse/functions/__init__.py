@@ -4,6 +4,7 @@ from adpulse.functions.dates import (
     as_date,
     day_texts,
     days_between,
+    declared_day,
     log_day,
     midnight_day,
     parse_iso_timestamp,
@@ -16,6 +17,7 @@ __all__ = [
     "day_texts",
     "days_between",
     "days_since_epoch",
+    "declared_day",
     "log_day",
     "midnight_day",
     "parse_iso_timestamp",

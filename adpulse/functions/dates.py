@@ -13,6 +13,8 @@ code generation and never call Python per row.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +47,27 @@ def midnight_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_MIDNIGHT), F.substring(text, 1, 10).try_cast(T.DateType()))
 
 
+def declared_day(text: Column, formats: Sequence[str]) -> Column:
+    """The calendar date that a text names in one of the declared formats, at any time of day; else null.
+
+    A format is written with ``YYYY``, ``MM``, ``DD`` and, if it has a time,
+    ``hh``, ``mm`` and ``ss``, as in ``DD/MM/YYYY hh:mm:ss``. Every digit must be
+    there, with valid values and nothing before or after. Texts that fit several
+    formats are read in the first of them.
+    """
+    def parsed(form: str) -> Column:
+        shape = re.sub("YYYY|MM|DD|hh|mm|ss", lambda part: f"[0-9]{{{len(part[0])}}}", re.escape(form))
+
+        def part(name: str) -> Column:
+            return F.substring(text, form.index(name) + 1, len(name)) if name in form else F.lit("00")
+
+        iso = F.concat(part("YYYY"), F.lit("-"), part("MM"), F.lit("-"), part("DD"), F.lit(" "),
+                       part("hh"), F.lit(":"), part("mm"), F.lit(":"), part("ss"))
+        return F.when(text.rlike(f"^{shape}\\z"), iso.try_cast(T.TimestampNTZType()).cast("date"))
+
+    return F.coalesce(*[parsed(form) for form in formats])
+
+
 def log_day(column: Column, data_type: T.DataType) -> Column:
     """Day of a log's date column, whatever its storage type.
 

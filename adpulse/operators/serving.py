@@ -164,9 +164,16 @@ def answer_requests(requests: DataFrame, traffic: DataFrame, top_ctr: DataFrame,
     Traffic counts from ``since`` through ``date``, history from ``since`` on
     without an upper bound, and the lists are those stored for ``date``.
 
-    Each advertiser's days and stored rows are gathered once, bounded by the
-    length of its history; a request then only picks from these arrays.
+    Only rows of requested advertisers since their earliest requested day are
+    read on. They are gathered once for each advertiser, and a request then
+    picks from these arrays.
     """
+    asked = requests.groupBy("advertiser_id").agg(F.min(F.least("date", "since")).alias("earliest"))
+
+    def needed(rows: DataFrame) -> DataFrame:
+        return rows.join(asked, "advertiser_id").filter(F.col("date") >= F.col("earliest")).select(rows.columns)
+
+    traffic, top_ctr, top_product = needed(traffic), needed(top_ctr), needed(top_product)
     days = traffic.groupBy("advertiser_id").agg(
         F.collect_list(F.struct("date", "click", "impression", "views")).alias("days"))
     lists = _history_lists(_tagged(top_ctr, top_product), ["advertiser_id"]).select(

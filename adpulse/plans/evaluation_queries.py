@@ -11,12 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import evaluation, quality, serving
+from adpulse.operators import ctr_model, evaluation, quality, serving
 from adpulse.operators.filtering import filter_log
 from adpulse.operators.ranking import top_ctr, top_product
 from adpulse.plans.defaults import LOG_END, LOG_START, STORED_LOG_END, STORED_LOG_START
 from adpulse.plans.log_queries import top_ctr_sql, top_product_sql
 from adpulse.schemas import LOOKBACK_DAYS, TOP_CTR, TOP_PRODUCT
+from adpulse.session import join_path, new_work_dir
 from adpulse.sources import tables
 
 
@@ -141,3 +142,24 @@ def answer_report_requests(spark: SparkSession, data_dir: str, requests: DataFra
         requests = traffic.select("advertiser_id", "date", F.date_sub("date", LOOKBACK_DAYS).alias("since"))
     return serving.answer_requests(requests, traffic, tables.stored_results(spark, data_dir, TOP_CTR),
                                    tables.stored_results(spark, data_dir, TOP_PRODUCT))
+
+
+def learn_product_ctr(spark: SparkSession, data_dir: str, start: dt.date = LOG_START, end: dt.date = LOG_END - 7 * _DAY,
+                      test_end: dt.date = LOG_END) -> DataFrame:
+    """Each product's clicks and impressions after ``end`` through ``test_end``, with the rate learned up to ``end``.
+
+    The model is kept in a new folder under the session's shared folder: ``counts``
+    and ``weights`` score later days, and ``report`` holds the test error.
+    """
+    root = new_work_dir(spark, "product-ctr")
+    ids = tables.advertiser_ids(spark, data_dir)
+    ads = filter_log(tables.ads_views(spark, data_dir), ids, start, end)
+    weights = ctr_model.choose_weights(ads, start, end)
+    spark.createDataFrame([weights], "product double, advertiser double").write.parquet(join_path(root, "weights"))
+    ctr_model.product_counts(ads).write.parquet(join_path(root, "counts"))
+    learned = spark.read.parquet(join_path(root, "counts"))
+    later = ctr_model.product_counts(filter_log(tables.ads_views(spark, data_dir), ids, end + _DAY, test_end))
+    rows = (ctr_model.with_wider_counts(later.filter("impression > 0"), learned)
+            .select(*ctr_model.PRODUCT, "click", "impression", ctr_model.predicted(*weights).alias("predicted_ctr")))
+    ctr_model.error_report(rows, learned).write.parquet(join_path(root, "report"))
+    return rows

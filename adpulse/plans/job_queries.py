@@ -14,12 +14,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import quality
+from adpulse.operators import event_history, quality
 from adpulse.operators.evaluation import ranking_differences
 from adpulse.operators.filtering import filter_log
 from adpulse.operators.ranking import top_ctr, top_product
+from adpulse.operators.repair import repair_table
 from adpulse.plans.daily_job import STEPS, DailyJob, Layout, tagged_tables
-from adpulse.plans.defaults import LOG_END, LOG_START, RUN_DATE, UPSERT_DAYS, UPSERT_REPEAT_DAY
+from adpulse.plans.defaults import (
+    LOG_END,
+    LOG_START,
+    RUN_DATE,
+    STORED_LOG_END,
+    STORED_LOG_START,
+    UPSERT_DAYS,
+    UPSERT_REPEAT_DAY,
+)
 from adpulse.plans.log_queries import FILTER_ADS_VIEWS_SQL, FILTER_PRODUCT_VIEWS_SQL, top_ctr_sql, top_product_sql
 from adpulse.schemas import PRODUCT_VIEWS_COLUMNS, TOP_CTR, TOP_PRODUCT
 from adpulse.session import join_path, new_work_dir
@@ -281,3 +290,59 @@ def restate_days_with_late_rows(spark: SparkSession, data_dir: str, start: dt.da
         reports.append(changes.join(now, "date", "left").select(
             "model", "date", "new_keys", "changed_keys", "gone_keys", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows")))
     return reports[0].unionByName(reports[1])
+
+
+# --- Event history and repair ---------------------------------------------------------------------
+
+DATE_FORMATS = ("YYYY-MM-DD", "YYYY-MM-DD hh:mm:ss", "DD/MM/YYYY")
+_LOGS = ("ads_views", "product_views", "ads_views_landed", "product_views_landed")
+_EVENT_DAY = (
+    "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') "
+    "THEN CAST(TRY_CAST(date AS TIMESTAMP) AS DATE) WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+    "THEN TRY_CAST(date[7:10] || '-' || date[4:5] || '-' || date[1:2] AS DATE) END")
+BUILD_EVENT_HISTORY_SQL = (
+    "SELECT day, advertiser_id, product_id, count(*) FILTER (event = 'click'), count(*) FILTER (event = 'impression'), "
+    "count(*) FILTER (event = 'views') FROM ("
+    + " UNION ALL ".join(f"SELECT {_EVENT_DAY} AS day, advertiser_id, product_id, "
+                         f"{'type' if log.startswith('ads') else chr(39) + 'views' + chr(39)} AS event FROM {log}" for log in _LOGS)
+    + ") WHERE day IS NOT NULL AND event IN ('click', 'impression', 'views') GROUP BY ALL")
+
+
+def build_event_history(spark: SparkSession, data_dir: str, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Write the daily counts of both collectors' logs by day, and the rows set aside; return the counts as stored."""
+    root = new_work_dir(spark, "event-history")
+    events = event_history.all_events({name: (tables.read_table(spark, data_dir, name), formats) for name in _LOGS})
+    event_history.set_aside(events).write.parquet(join_path(root, "set_aside"))
+    counts = event_history.daily_counts(events)
+    history = join_path(root, "history")
+    counts.repartitionByRange("date", "advertiser_id").write.partitionBy("date").parquet(history)
+    return spark.read.schema(counts.schema).parquet(history).select(counts.columns)
+
+
+def _repaired_sql(table: str, ranking_ctes: str, score: str, values: str) -> str:
+    """SQL: ``table`` with the ``top`` rows of ``ranking_ctes`` for active advertisers' days and all others trimmed."""
+    covered = (f"date BETWEEN DATE '{STORED_LOG_START}' AND DATE '{STORED_LOG_END}' "
+               "AND advertiser_id IN (SELECT advertiser_id FROM advertiser_ids WHERE advertiser_id IS NOT NULL)")
+    return (f"(WITH {ranking_ctes}, others AS (SELECT * FROM {table} WHERE NOT ({covered})), "
+            "real AS (SELECT * FROM others o WHERE product_id <> '-' OR NOT EXISTS (SELECT 1 FROM others p WHERE p.date = o.date "
+            "AND p.advertiser_id = o.advertiser_id AND p.product_id <> '-')) "
+            f"SELECT date, advertiser_id, product_id, {values} FROM real QUALIFY row_number() OVER (PARTITION BY date, "
+            f"advertiser_id ORDER BY {score} DESC NULLS LAST, product_id) <= 20 "
+            f"UNION ALL SELECT date, advertiser_id, product_id, {values} FROM top)")
+
+
+_COVERED = STORED_LOG_START.isoformat(), STORED_LOG_END.isoformat()
+REPAIR_STORED_RANKINGS_SQL = _tagged_sql(_repaired_sql("topctr_results", top_ctr_sql(*_COVERED), "ctr", _CTR_VALUES),
+                                         _repaired_sql("topproduct_results", top_product_sql(*_COVERED), "views", "views"))
+
+
+def repair_stored_rankings(spark: SparkSession, data_dir: str, start: dt.date = STORED_LOG_START,
+                           end: dt.date = STORED_LOG_END) -> DataFrame:
+    """Both stored tables after a repair that recomputes ``start`` to ``end`` and trims all other days."""
+    layout = _layout(spark, data_dir, "repair")
+    ids = tables.advertiser_ids(spark, data_dir)
+    fresh = {TOP_CTR: top_ctr(filter_log(tables.ads_views(spark, data_dir), ids, start, end), ids, start, end),
+             TOP_PRODUCT: top_product(filter_log(tables.product_views(spark, data_dir), ids, start, end))}
+    for model, ranking in fresh.items():
+        repair_table(spark, layout.table(model), model, ranking, ids, start, end, join_path(layout.root, "removed", model))
+    return tagged_tables(*[results.read_table(spark, layout.table(model), model) for model in fresh])

@@ -18,12 +18,14 @@ again over later loads. Loads of one table run one at a time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.schemas import KEY, RESULT_SCHEMAS, check_model
-from adpulse.session import join_path
+from adpulse.session import join_path, new_work_dir
 from adpulse.sources import fs
 
 STAGE_DONE = "_STAGED"
@@ -65,11 +67,25 @@ def create_table(spark: SparkSession, path: str, model: str | T.StructType, rows
 
 
 def read_table(spark: SparkSession, path: str, model: str | T.StructType) -> DataFrame:
-    """Every row of a stored table; an absent table reads as empty."""
+    """Every row of a stored table; an absent table reads as empty.
+
+    Days of a complete load that is not applied in full yet come from its stage.
+    """
     schema = schema_of(model)
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return conform(spark.read.schema(schema).parquet(path), model)
+    rows = conform(spark.read.schema(schema).parquet(path), model)
+    stage = _read_note(spark, path, "pending")
+    days = _staged_days(spark, stage) if stage else None
+    if not days:
+        return rows
+    return rows.where(~F.col("date").isin(days)).unionByName(conform(spark.read.schema(schema).parquet(stage), model))
+
+
+def _staged_days(spark: SparkSession, stage: str) -> list[dt.date] | None:
+    """The days that a complete stage replaces; None while it is incomplete."""
+    marker = join_path(stage, STAGE_DONE)
+    return [dt.date.fromisoformat(day) for day in fs.read_text(spark, marker).split()] if fs.exists(spark, marker) else None
 
 
 def check_incoming(incoming: DataFrame) -> list:
@@ -105,14 +121,14 @@ def stage_upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str
         current = read_table(spark, path, model).where(F.col("date").isin(days))
         kept = current.join(incoming.select(*KEY), KEY, "left_anti")
         _write_partitions(kept.unionByName(incoming), stage, mode="overwrite")
-    _finish_stage(spark, path, stage)
+    _finish_stage(spark, path, stage, days)
     return days
 
 
-def _finish_stage(spark: SparkSession, path: str, stage: str) -> None:
-    # In this order: a named stage without its marker is incomplete and ignored.
+def _finish_stage(spark: SparkSession, path: str, stage: str, days: list[dt.date]) -> None:
+    # In this order: a named stage without its marker is incomplete and ignored, and with it the load counts.
     fs.write_text(spark, _note(path, "pending"), stage)
-    fs.write_text(spark, join_path(stage, STAGE_DONE))
+    fs.write_text(spark, join_path(stage, STAGE_DONE), "\n".join(day.isoformat() for day in days))
 
 
 def apply_pending(spark: SparkSession, path: str, model: str | T.StructType) -> None:
@@ -126,13 +142,17 @@ def apply_pending(spark: SparkSession, path: str, model: str | T.StructType) ->
 
 def apply_stage(spark: SparkSession, path: str, model: str | T.StructType, stage: str) -> None:
     """Replace the table's partitions of a complete stage with the staged rows."""
-    if not fs.exists(spark, join_path(stage, STAGE_DONE)):
+    days = _staged_days(spark, stage)
+    if days is None:
         raise RuntimeError(f"Stage {stage} is incomplete")
     create_table(spark, path, model)
     staged = read_table(spark, stage, model)
     # The staged files are already laid out by day and advertiser, so they are
     # copied file for file, without another shuffle.
     _write_partitions(staged, path, mode="overwrite", dynamic=True, shuffle=False)
+    for day in days:  # a dynamic overwrite leaves days without new rows as they were
+        if not fs.exists(spark, join_path(stage, f"date={day}")) and fs.exists(spark, join_path(path, f"date={day}")):
+            spark.createDataFrame([], schema_of(model)).drop("date").write.mode("overwrite").parquet(join_path(path, f"date={day}"))
 
 
 def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str | T.StructType, stage: str) -> None:
@@ -149,16 +169,23 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str | T.S
         apply_pending(spark, path, model)
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T.StructType) -> None:
-    """Replace whole date partitions of a table with ``rows``.
+def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T.StructType,
+                 days: list[dt.date] | None = None) -> None:
+    """Replace whole days of a table with ``rows``, all at once for readers.
 
     Unlike ``upsert``, stored keys of those days that ``rows`` lacks are
-    dropped. ``rows`` must not come from the table itself. A stop can leave
-    some of the days replaced, so the caller repeats the call then.
+    dropped. With ``days``, which must hold every day in ``rows``, those without
+    rows are emptied; otherwise only days with rows are replaced. ``rows`` may
+    come from the table itself.
     """
     create_table(spark, path, model)
     apply_pending(spark, path, model)
-    _write_partitions(conform(rows, model), path, mode="overwrite", dynamic=True)
+    stage = new_work_dir(spark, "days")
+    _write_partitions(conform(rows, model), stage, mode="overwrite")
+    if days is None:
+        days = [row[0] for row in read_table(spark, stage, model).select("date").distinct().collect()]
+    _finish_stage(spark, path, stage, days)
+    apply_pending(spark, path, model)
 
 
 def _write_partitions(df: DataFrame, path: str, mode: str, dynamic: bool = False, shuffle: bool = True) -> None:

@@ -43,12 +43,20 @@ def counts_schema(log: str) -> T.StructType:
 
 
 def log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append-only stream of a log's Parquet files named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``."""
+    """Append-only stream of a log's Parquet data named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``.
+
+    Each may be a file or a folder of files, as Spark writes tables. Data that
+    arrives later under such a name is read too, but some must exist at the start:
+    a wrong folder would otherwise be a stream without rows.
+    """
     schema = ADS_VIEWS if name == "ads_views" else PRODUCT_VIEWS
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
+    pattern = join_path(folder, f"{name}{{,-*}}.parquet")
+    if not fs.matches(spark, pattern):
+        raise FileNotFoundError(f"No data matches {pattern}")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,8 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ["ads_views", "product_views", "advertiser_ids", "topctr_results", "topproduct_results"]
+TABLES = ["ads_views", "product_views", "advertiser_ids", "topctr_results", "topproduct_results",
+          "ads_views_landed", "product_views_landed"]
 
 
 def normalize(value):

@@ -11,7 +11,7 @@ from adpulse.operators.ranking import full_rank_within_day, rank_within_day
 from adpulse.plans.daily_job import DailyJob, Layout
 from adpulse.schemas import TOP_CTR, TOP_PRODUCT
 from adpulse.sources import fs, jdbc, results
-from adpulse.streaming.jobs import StreamingRankings, StreamLayout, log_stream
+from adpulse.streaming.jobs import StreamingRankings, StreamLayout
 
 FIRST, SECOND = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
 ADS, VIEWS = "advertiser_id string, product_id string, type string, date string", "advertiser_id string, product_id string, date string"
@@ -89,7 +89,7 @@ def test_open_ended_stream_ranks_later_days(spark, tmp_path):
     spark.createDataFrame([("A", "p1", str(later)), ("A", "p1", "junk"), ("A", "p0", "2024-04-30")], VIEWS).write.parquet(landing)
     ids = spark.createDataFrame([("A",)], "advertiser_id string")
     stream = StreamingRankings(spark, ids, StreamLayout(str(tmp_path / "job")), FIRST)
-    stream.run_available(log_stream(spark, landing, "product_views").sparkSession.readStream.schema(VIEWS).parquet(landing), "product_views")
+    stream.run_available(spark.readStream.schema(VIEWS).parquet(landing), "product_views")
     assert [(row.date, row.product_id) for row in stream.rankings(TOP_PRODUCT).collect()] == [(later, "p1")]
 
 

@@ -35,6 +35,9 @@ CASES = {
     "quarantine_bad_rows": (jq.quarantine_bad_rows, jq.QUARANTINE_BAD_ROWS_SQL,
                             [("log", "string"), ("advertiser_id", "string"), ("product_id", "string"),
                              ("type", "string"), ("date", "string"), ("reasons", "array<string>")]),
+    "build_event_history": (jq.build_event_history, jq.BUILD_EVENT_HISTORY_SQL,
+                            KEYED + [("click", "bigint"), ("impression", "bigint"), ("views", "bigint")]),
+    "repair_stored_rankings": (jq.repair_stored_rankings, jq.REPAIR_STORED_RANKINGS_SQL, TAGGED),
 }
 
 
