@@ -1,15 +1,17 @@
 """Find benchmark passages in documents with one Aho-Corasick automaton.
 
 Questions and answers are cut into windows of consecutive words, and all
-windows go into one automaton. Each document is normalised byte by byte, so
-every place in it maps back to the original, and scanned once. A document is
-marked word by word: a word inside any occurrence of a window is hit.
+windows go into one automaton. Its letters are numbered words, which keeps it
+about six times smaller than one over characters. Each document is normalised
+byte by byte, so every place in it maps back to the original, and scanned once. A
+document is marked word by word: a word inside any occurrence of a window is hit.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -29,24 +31,25 @@ def normalised(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass").translate(LETTERS)
 
 
-def joined(words: list[bytes]) -> str:
-    """Words with one space around each, a character per byte, so that windows match whole words only."""
-    return f" {b' '.join(words).decode('latin-1')} "
+def letter(number: int) -> str:
+    """The character that stands for a word number, without those reserved for surrogates."""
+    return chr(number if number < 0xD800 else number + 0x800)
 
 
-def build_automaton(items: list[tuple[object, str]], window: int) -> ahocorasick.Automaton | None:
-    """The automaton over all items' windows; each carries its number of words and its items."""
+def build_automaton(items: list[tuple[object, str]], window: int) -> tuple[dict[bytes, str], ahocorasick.Automaton] | None:
+    """Letters of the items' words and the automaton over all their windows; each carries its length and items."""
+    letters: dict[bytes, str] = {}
     owners: dict[str, tuple[int, set]] = {}
     for item, text in items:
-        words = normalised(text).split()
-        for first in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[first:first + window]
-            owners.setdefault(joined(part), (len(part), set()))[1].add(item)
+        line = "".join([letters.setdefault(word, letter(len(letters) + 1)) for word in normalised(text).split()])
+        for first in range(max(1, len(line) - window + 1) if line else 0):
+            part = line[first:first + window]
+            owners.setdefault(part, (len(part), set()))[1].add(item)
     automaton = ahocorasick.Automaton()
     for key, value in owners.items():
         automaton.add_word(key, value)
     automaton.make_automaton()
-    return automaton if owners else None
+    return (letters, automaton) if owners else None
 
 
 def word_spans(text: str, letters: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -58,21 +61,18 @@ def word_spans(text: str, letters: bytes) -> tuple[np.ndarray, np.ndarray]:
     return characters[edges[::2]], characters[edges[1::2]]
 
 
-def scan(text: str, automaton: ahocorasick.Automaton | None) -> tuple[int, list, list, list]:
+def scan(text: str, built: tuple[dict[bytes, str], ahocorasick.Automaton] | None) -> tuple[int, list, list, list]:
     """Number of words, the word ranges hit, the items found, and the ranges as original characters."""
     letters = normalised(text)
     words = letters.split()
-    if automaton is None or not words:
+    if built is None or not words:
         return len(words), [], [], []
-    line = joined(words)
-    found = list(automaton.iter(line))
+    found = list(built[1].iter("".join(map(built[0].get, words, repeat("\0")))))
     if not found:
         return len(words), [], [], []
-    gaps = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
     ranges: list[list[int]] = []
     items = set()
-    stops = np.searchsorted(gaps, [end for end, _ in found]).tolist()
-    for first, last in sorted((stop - size, stop) for stop, (_, (size, _)) in zip(stops, found, strict=True)):
+    for first, last in sorted((end + 1 - size, end + 1) for end, (size, _) in found):
         if ranges and first <= ranges[-1][1]:
             ranges[-1][1] = max(ranges[-1][1], last)
         else:
@@ -109,7 +109,7 @@ def find_items(docs: DataFrame, items: list[tuple[object, str]], window: int, it
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  window: int = 10, automaton_bytes: int = 32 << 20) -> DataFrame:
+                  window: int = 10, automaton_bytes: int = 4 << 20) -> DataFrame:
     """Mark the words of each document that lie inside a benchmark window.
 
     ``benchmark`` has ``item_id`` (a string or an integer) and ``text``. An
@@ -120,21 +120,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     original text). A null text has no words. Other columns are ignored.
 
     The automaton is built from at most ``automaton_bytes`` of items at a time.
-    A larger benchmark is split by item and scanned for part by part.
+    A larger benchmark is split by item, and each distinct text is scanned for
+    part by part. Rows that repeat an id, nulls included, stay rows of their own.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("body"))
     item_type = "string" if dict(benchmark.dtypes)["item_id"] == "string" else "bigint"
     items = benchmark.filter("text IS NOT NULL").select(F.col("item_id").cast(item_type), "text")
     size = items.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
     parts = 1 + size // automaton_bytes
+    texts = rows if parts == 1 else (rows.groupBy(F.sha2("body", 256).alias("id")).agg(F.first("body").alias("body")))
     found = None
     for part in range(parts):
         own = [tuple(row) for row in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()]
-        hits = find_items(rows, own, window, item_type)
+        hits = find_items(texts, own, window, item_type)
         found = hits if found is None else found.unionByName(hits)
     if parts > 1:
         lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("ranges", "items", "spans")]
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), *lists)
+        found = found.groupBy(F.col("id").alias("digest")).agg(F.max("n_words").alias("n_words"), *lists)
+        found = rows.select("id", F.sha2("body", 256).alias("digest")).join(found, "digest")
     hit = F.expr("aggregate(array_sort(ranges), named_struct('hit', 0L, 'upto', 0), (s, r) -> named_struct("
                  "'hit', s.hit + greatest(0, r.last - greatest(r.first, s.upto)), 'upto', greatest(s.upto, r.last)), s -> s.hit)")
     return found.select(F.col("id").alias(id_column), "n_words", hit.alias("n_hit"),

@@ -4,7 +4,9 @@ The markup is cut into blocks of text. The first pass decides those that their
 density of stop words, length and share of links speak for clearly. Short
 blocks in between, such as headings or one-word paragraphs, then take the label
 of the nearest decided block in the same part of the page. What markup names as
-a menu, footer, advert, form or comment is left out beforehand.
+a menu, footer, advert, form or comment is left out beforehand. Class names are
+only a hint, though: an element that holds the page's title and most of its text
+stays, whatever its class says.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ address article aside blockquote body caption center dd details dialog div dl dt
 h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 # Elements whose text is never shown as running text, and those that hold a page's other parts.
-UNSEEN = frozenset("head script style noscript template svg iframe object canvas audio video math".split())
+UNSEEN = frozenset("head title script style noscript template svg iframe object canvas audio video math".split())
 OTHER_PARTS = frozenset("nav aside footer dialog menu button select textarea fieldset label".split())
 # Words in class, id or role that name such parts.
 OTHER_NAMES = frozenset("""
@@ -39,6 +41,8 @@ ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
 cookies footer menu modal nav navbar navigation newsletter notice popup promo promotion related respond search share sharing
 sidebar social sponsor sponsored subscribe toolbar widget
 """.split())
+PAGE_HEADERS = frozenset("header site-header page-header masthead".split())
+# Elements that hold no others, or whose end may be left out.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr p li dt dd option tr td th b i a".split())
 SHORT, LONG, DENSE, LINKED = 60, 200, 0.15, 0.5
 
@@ -50,6 +54,9 @@ class Block:
     region: int  # the article that holds it, 0 outside of any
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    paragraph: bool = False
+    named: tuple[int, ...] = ()  # open elements whose names speak against them
+    titled: bool = False  # holds the start of the page's title or article
 
 
 class PageBlocks(HTMLParser):
@@ -57,11 +64,18 @@ class PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []  # element and its kind: other, article, form, header or plain
+        self.open: list[tuple[str, str]] = []  # element and its kind: other, named, article, form, header or plain
         self.blocks = [Block(0)]
         self.regions = self.links = 0
         self.region = [0]
-        self.hidden = False
+        self.hidden = self.titled = False
+        self.named: list[int] = []
+        self.count = 0
+
+    def begin(self, tag: str = "", named: bool = False) -> None:
+        """Start a block; with ``named``, its own element's names speak against it."""
+        extra = (-1,) if named else ()
+        self.blocks.append(Block(self.region[-1], paragraph=tag == "p", named=(*self.named, *extra)))
 
     def kind(self, tag: str, attributes: list[tuple[str, str | None]]) -> str:
         names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role")).lower()
@@ -69,10 +83,12 @@ class PageBlocks(HTMLParser):
         if tag in UNSEEN or tag in OTHER_PARTS or any(name == "hidden" for name, _ in attributes):
             return "other"
         if tag in ("article", "main"):
-            return "other" if words & {"comment", "comments"} else "article"
+            return "named" if words & {"comment", "comments"} else "article"
         if tag in ("html", "body"):
             return "plain"
-        return "other" if words & OTHER_NAMES else tag if tag in ("form", "header") else "plain"
+        if words & OTHER_NAMES:
+            return "named"
+        return "header" if PAGE_HEADERS & set(names.split()) else tag if tag in ("form", "header") else "plain"
 
     def settle(self) -> None:
         """After the open elements changed: where are we, and is it part of the main text?"""
@@ -89,10 +105,15 @@ class PageBlocks(HTMLParser):
             self.open.append((tag, kind))
             self.regions += kind == "article"
             self.region.append(self.regions if kind == "article" else self.region[-1])
+            if kind == "named":
+                self.count += 1
+                self.named.append(self.count)
             self.settle()
         if tag in BLOCKS:
             self.links = 0
-            self.blocks.append(Block(self.region[-1]))
+            self.begin(tag, tag in VOID and self.kind(tag, attrs) in ("named", "other"))
+        if tag in ("article", "main", "h1") and not self.titled and not self.hidden:
+            self.titled = self.blocks[-1].titled = True
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -105,11 +126,14 @@ class PageBlocks(HTMLParser):
         if tag not in VOID and any(tag == name for name, _ in self.open):
             while self.open:
                 self.region.pop()
-                if self.open.pop()[0] == tag:
+                name, kind = self.open.pop()
+                if kind == "named":
+                    self.named.pop()
+                if name == tag:
                     break
             self.settle()
         if tag in BLOCKS:
-            self.blocks.append(Block(self.region[-1]))
+            self.begin()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do."""
@@ -121,15 +145,36 @@ class PageBlocks(HTMLParser):
             self.blocks[-1].linked += len(data) if self.links else 0
 
 
-def first_label(text: str, linked: int, in_article: bool) -> bool | None:
-    """Whether a block is main text, or None where its features do not tell."""
-    if linked > LINKED * len(text):
-        return False
+def is_dense(text: str) -> bool:
+    """Whether function words are as frequent as in running text."""
     words = [word.strip(".,;:!?()\"'«»#$%&*|") for word in text.lower().split()]
-    dense = sum(word in STOP_WORDS for word in words) >= DENSE * len(words)
+    return sum(word in STOP_WORDS for word in words) >= DENSE * len(words)
+
+
+def first_label(text: str, block: Block, known: bool) -> bool | None:
+    """Whether a block is main text, or None where its features do not tell.
+
+    Where no block of the page has words of a ``known`` language, length decides alone.
+    """
+    dense = is_dense(text)
+    if block.linked > LINKED * len(text):
+        return block.paragraph and block.region > 0 and dense and len(text) >= SHORT
     if len(text) >= SHORT and dense:
         return True
-    return in_article if len(text) >= LONG else None
+    return (block.region > 0 or not known) if len(text) >= LONG else None
+
+
+def shown(page: PageBlocks) -> list[tuple[Block, str]]:
+    """Blocks with text, without those in elements whose names speak against them, unless one holds the page itself."""
+    texts = [(block, " ".join("".join(block.parts).split())) for block in page.blocks]
+    total = sum(len(text) for _, text in texts)
+    inside: dict[int, int] = {}
+    for block, text in texts:
+        for name in block.named:
+            inside[name] = inside.get(name, 0) + len(text)
+    holders = {name for block in page.blocks if block.titled for name in block.named} if page.titled else set(inside)
+    wrappers = {name for name in holders if name > 0 and 2 * inside[name] > total}
+    return [(block, text) for block, text in texts if text and wrappers.issuperset(block.named)]
 
 
 def main_text(html: str) -> str:
@@ -137,8 +182,10 @@ def main_text(html: str) -> str:
     page = PageBlocks()
     page.feed(html)
     page.close()
-    blocks = [(block.region, text, block.linked) for block in page.blocks if (text := " ".join("".join(block.parts).split()))]
-    labels = [first_label(text, linked, region > 0) for region, text, linked in blocks]
+    found = shown(page)
+    known = any(len(text) >= SHORT and is_dense(text) for _, text in found)
+    labels = [first_label(text, block, known) for block, text in found]
+    blocks = [(block.region, text) for block, text in found]
     near: list[list[tuple[int, bool]]] = [[] for _ in blocks]
     for way in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: dict[int, tuple[int, bool]] = {}
@@ -149,7 +196,7 @@ def main_text(html: str) -> str:
                 at, label = last[blocks[k][0]]
                 near[k].append((abs(k - at), not label))
     keep = [label if label is not None else not min(near[k])[1] if near[k] else blocks[k][0] > 0 for k, label in enumerate(labels)]
-    return "\n\n".join(text for (_, text, _), kept in zip(blocks, keep, strict=True) if kept)
+    return "\n\n".join(text for (_, text), kept in zip(blocks, keep, strict=True) if kept)
 
 
 def extracted(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_column: str = "html") -> DataFrame:

@@ -58,3 +58,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(sample_items(), "item_id long, text string")
     assert contamination(documents(spark, []), items).count() == 0
     assert [r.n_hit for r in contamination(documents(spark, ["a b"]), items.limit(0)).collect()] == [0]
+
+
+def test_repeated_and_missing_ids_stay_rows_of_their_own(spark):
+    texts = [(1, "a one two three b"), (1, "a one two three b"), (1, "other"), (None, "one two three"), (None, None)]
+    items = spark.createDataFrame([(1, "one two three"), (2, "other")], "item_id long, text string")
+    for automaton_bytes in (1 << 20, 6):
+        rows = contamination(spark.createDataFrame(texts, "doc_id long, text string"), items, automaton_bytes=automaton_bytes).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in rows) == [(0, 0, 0), (0, 3, 3), (1, 1, 1), (1, 5, 3), (1, 5, 3)]
