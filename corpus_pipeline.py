@@ -2,11 +2,18 @@
 
 Each stage takes the documents that the stage before it kept and returns those
 that stay, with all their columns; the last one returns packed sequences.
+
+Stages decide about rows, not ids: a row with a null id is judged like any other,
+and rows that share an id are judged one by one. A null text counts as empty.
+Stages pass empty tables on, and leave further columns as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import contamination
 from adpulse.llm.exact_dedup import exact_groups
@@ -18,30 +25,41 @@ from adpulse.llm.toxicity import toxicity
 from adpulse.llm.word_tokens import default_tokenizer
 
 
-def without(docs: DataFrame, decided: DataFrame, condition: str, name: str) -> DataFrame:
-    """The documents but for those whose ``doc_id`` has a decision that meets the condition."""
-    dropped = stored(decided.filter(condition).select("doc_id").distinct(), name)
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+ROW = "pipeline_row"
+
+
+def without(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], condition: str, name: str) -> DataFrame:
+    """The documents but for those whose decision meets the condition.
+
+    ``decide`` gets the documents with a number for each row in the column ``ROW``
+    and returns its decisions with that column. The numbers follow the order of the
+    stored files, so both reads of the documents give a row the same one.
+    """
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    dropped = stored(decide(rows).filter(condition).select(ROW), name)
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    return without(docs, toxicity(docs, toxicity_model(spark, folder)), "score >= 0.5", "toxic")
+    model = toxicity_model(spark, folder)
+    return without(docs, lambda rows: toxicity(rows, model, id_column=ROW), "score >= 0.5", "toxic")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with the same text."""
-    return without(docs, exact_groups(docs), "NOT kept", "copies")
+    return without(docs, lambda rows: exact_groups(rows, id_column=ROW), "NOT kept", "copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return without(docs, near_groups(docs), "NOT kept", "near-copies")
+    return without(docs, lambda rows: near_groups(rows, id_column=ROW), "NOT kept", "near-copies")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    return without(docs, contamination(docs, table(spark, folder, "benchmark")), "n_hit > 0", "leaks")
+    benchmark = table(spark, folder, "benchmark")
+    return without(docs, lambda rows: contamination(rows, benchmark, id_column=ROW), "n_hit > 0", "leaks")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
