@@ -19,3 +19,22 @@ def test_stages_keep_columns_and_take_effect(spark, small_dir):
     assert exact_groups(kept).filter("NOT kept").isEmpty()
     pieces = corpus_pipeline.STAGES[-1][1](spark, kept, small_dir)
     assert pieces.select("doc_id").distinct().count() == kept.count()
+
+
+def test_rows_with_missing_and_shared_ids_are_judged_one_by_one(spark, small_dir):
+    words = [f"word{k}" for k in range(60)]
+    plain, near = " ".join(words), " ".join([*words[:-1], "last"])
+    leak = table(spark, small_dir, "benchmark").first()["text"]
+    rows = [(1, plain), (1, plain), (None, plain), (1, near), (1, "something else"), (None, leak), (1, leak + " more"), (None, None), (None, "")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), "rows")
+    stages = dict(corpus_pipeline.STAGES)
+
+    def texts(name: str) -> list[str]:
+        return sorted(row.text or "" for row in stages[name](spark, docs, small_dir).collect())
+
+    everything = sorted(text or "" for _, text in rows)
+    assert texts("exact copies") == sorted({*everything})
+    assert len(texts("near copies")) == len(rows) - 3 - (len(leak.split()) > 20)
+    assert texts("benchmark") == [text for text in everything if leak not in text]
+    assert set(texts("toxicity")) <= set(everything)
+    assert stages["packing"](spark, docs, small_dir).agg({"length": "sum"}).first()[0] >= len(rows)
