@@ -1,23 +1,26 @@
 """Score documents by masked pseudo-likelihood with a bidirectional window network.
 
-The network predicts a word from the two words on each side. Every partition
-trains a copy on its own documents, each with some of its words masked, and the
+The network predicts every word from the two words on each side, without seeing
+the word itself. Every partition trains a copy on its own documents, and the
 copies are averaged, so the whole corpus teaches the model while only weights
 travel. A document's score is the sum of the log-probabilities of all its
 words, each given its neighbours.
 
-The vocabulary holds the corpus' most frequent words. Rarer words share a unit
-with those of the same ending.
+The vocabulary is every word of the corpus, kept with its count in a table. The
+most frequent words have a unit of the network each. The others share a unit
+with the words of the same ending, and the network's probability of that unit is
+divided among its words by their counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.storage import stored
@@ -25,6 +28,7 @@ from adpulse.llm.storage import stored
 WORDS, ENDINGS, HIDDEN = 191, 64, 24
 UNITS = 1 + WORDS + ENDINGS  # unit 0 stands outside of the text
 SIDES = (-2, -1, 1, 2)
+STEP = 1024  # words that one training step learns from
 SHAPES = {"near": (len(SIDES) * UNITS, HIDDEN), "inner": (HIDDEN,), "out": (HIDDEN, UNITS), "bias": (UNITS,)}
 SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
 Params = dict[str, np.ndarray]
@@ -39,27 +43,35 @@ def split(flat: np.ndarray) -> Params:
     return params
 
 
-def units(text: str, known: dict[bytes, int]) -> np.ndarray:
-    """The text's units, with room for the neighbours of its first and last word."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
+def split_words(text: str) -> list[bytes]:
+    """The words between white space, with A-Z in lower case."""
+    return text.encode("utf-8", "surrogatepass").lower().split()
+
+
+def units(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+    """The words' units, with room for the neighbours of the first and last word."""
     ids = [known.get(word) or 1 + WORDS + crc32(word[-2:]) % ENDINGS for word in words]
     return np.array([0, 0, *ids, 0, 0], np.int64)
 
 
-def forward(params: Params, line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of the neighbours, hidden values and log-probabilities of all units at these places."""
+def forward(params: Params, line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the neighbours, hidden values, all units' probabilities, and the log-probability of the unit at each place."""
     rows = np.stack([line[at + side] + k * UNITS for k, side in enumerate(SIDES)])
     hidden = np.tanh(sum(params["near"][row] for row in rows) + params["inner"])
-    scores = hidden @ params["out"] + params["bias"]
+    scores = hidden @ params["out"]
+    scores += params["bias"]
     scores -= scores.max(axis=1, keepdims=True)
-    return rows, hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    own = scores[np.arange(len(at)), line[at]]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1)
+    scores /= total[:, None]
+    return rows, hidden, scores, own - np.log(total)
 
 
 def learn(flat: np.ndarray, line: np.ndarray, at: np.ndarray, square: np.ndarray, rate: float = 0.05) -> None:
     """One adaptive step towards the units at these places."""
     params = split(flat)
-    rows, hidden, logs = forward(params, line, at)
-    error = np.exp(logs)
+    rows, hidden, error, _ = forward(params, line, at)
     error[np.arange(len(at)), line[at]] -= 1
     error /= len(at)
     inner = (error @ params["out"].T) * (1 - hidden**2)
@@ -69,11 +81,11 @@ def learn(flat: np.ndarray, line: np.ndarray, at: np.ndarray, square: np.ndarray
     flat -= rate * grad / (np.sqrt(square) + 1e-6)
 
 
-def joined_lines(texts: Iterator[str], known: dict[bytes, int], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def joined_lines(texts: Iterator[list[bytes]], known: dict[bytes, int], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Units of several texts in one line of bounded size, the places of words in it, and each one's text."""
     lines, owners, total = [], [], 0
-    for k, text in enumerate(texts):
-        line = units(text, known)
+    for k, words in enumerate(texts):
+        line = units(words, known)
         for first in range(2, max(3, len(line) - 2), size):  # a very long text comes in several parts
             part = line[first - 2:first + size + 2]
             lines.append(part)
@@ -92,30 +104,45 @@ def gather(lines: list[np.ndarray], owners: list[np.ndarray]) -> tuple[np.ndarra
     return line, at, owner[at]
 
 
-def vocabulary(docs: DataFrame) -> dict[bytes, int]:
-    """Units of the most frequent words of ``docs`` (body), counted over the whole corpus."""
-    words = docs.select(F.explode(F.split(F.lower("body"), "[\\x20\\x09-\\x0D]+")).alias("word")).filter("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(WORDS).collect()
-    return {row["word"].encode(): k + 1 for k, row in enumerate(top)}
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Every word of ``docs`` (body) and how often it occurs, as a stored table."""
+    lower = F.translate("body", ascii_uppercase, ascii_lowercase)
+    words = docs.select(F.explode(F.split(lower, "[\\x20\\x09-\\x0D]+")).alias("word")).filter("word != ''")
+    return stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
+
+
+def frequent_words(counts: DataFrame) -> dict[bytes, int]:
+    """Units of the most frequent words."""
+    return {row["word"].encode(): k + 1 for k, row in enumerate(counts.orderBy(F.desc("n"), "word").limit(WORDS).collect())}
+
+
+def ending(word: str) -> Column:
+    """The unit, from 0, that a rarer word shares with others."""
+    return F.crc32(F.substring(F.col(word).cast("binary"), -2, 2)) % ENDINGS
+
+
+def word_shares(counts: DataFrame, known: dict[bytes, int]) -> DataFrame:
+    """Every word without a unit of its own, with the logarithm of its share in its unit's occurrences."""
+    rare = counts.filter(~F.col("word").isin([word.decode() for word in known])).withColumn("ending", ending("word"))
+    totals = rare.groupBy("ending").agg(F.sum("n").alias("total"))  # at most ENDINGS rows
+    return stored(rare.join(F.broadcast(totals), "ending").select("word", F.log(F.col("n") / F.col("total")).alias("share")), "shares")
 
 
-def fit_language_model(docs: DataFrame, masked: float = 0.2, rounds: int = 1, fan_in: int = 64) -> dict:
-    """Train on every document of ``docs`` (body), masking this share of its words in each round."""
-    known = vocabulary(docs)
+def fit_language_model(docs: DataFrame, known: dict[bytes, int], rounds: int = 1, fan_in: int = 64) -> np.ndarray:
+    """Weights trained on every word of every document of ``docs`` (body), ``rounds`` times."""
     flat = np.random.default_rng(7).normal(0, 0.1, SIZE).astype(np.float32)
     context = docs.sparkSession.sparkContext
-    for turn in range(rounds):
+    for _ in range(rounds):
         shared = context.broadcast((known, flat))
 
-        def train(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+        def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             words, own = shared.value[0], shared.value[1].copy()
-            square, seen, draw = np.full(SIZE, 1e-4, np.float32), 0, np.random.default_rng(turn)
+            square, seen = np.full(SIZE, 1e-4, np.float32), 0
             for batch in batches:
-                for line, at, _ in joined_lines((text.as_py() for text in batch.column("body")), words, 8192):
-                    chosen = at[draw.random(len(at)) < masked]
-                    for first in range(0, len(chosen), 512):
-                        learn(own, line, chosen[first:first + 512], square)
-                    seen += len(chosen)
+                for line, at, _ in joined_lines((split_words(text.as_py()) for text in batch.column("body")), words, 8192):
+                    for first in range(0, len(at), STEP):
+                        learn(own, line, at[first:first + STEP], square)
+                    seen += len(at)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([own], pa.list_(pa.float32()))],
                                                  names=["seen", "weights"])
@@ -125,7 +152,7 @@ def fit_language_model(docs: DataFrame, masked: float = 0.2, rounds: int = 1, fa
             groups = -(-count // fan_in)
             copies = stored(copies.repartition(groups).mapInArrow(average, "seen long, weights array<float>"), "weights")
         flat = next((np.array(row["weights"], np.float32) for row in copies.collect()), flat)
-    return {"known": known, "weights": flat}
+    return flat
 
 
 def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,21 +176,37 @@ def language_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     gives no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("body"))
-    shared = docs.sparkSession.sparkContext.broadcast(fit_language_model(rows, **options))
+    counts = word_counts(rows)
+    frequent = frequent_words(counts)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, fit_language_model(rows, frequent, **options)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, params = shared.value["known"], split(shared.value["weights"])
+        known, params = shared.value[0], split(shared.value[1])
         for batch in batches:
-            counts, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for line, places, owners in joined_lines((text.as_py() for text in batch.column("body")), known, 8192):
-                for first in range(0, len(places), 2048):
-                    at, owner = places[first:first + 2048], owners[first:first + 2048]
-                    logs = forward(params, line, at)[2][np.arange(len(at)), line[at]]
-                    counts += np.bincount(owner, minlength=len(counts))
-                    sums += np.bincount(owner, logs, len(sums))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts), pa.array(sums)],
-                                             names=["id", "n_words", "log_likelihood"])
-
-    scored = rows.mapInArrow(score, f"id {dict(rows.dtypes)['id']}, n_words long, log_likelihood double")
-    return scored.select(F.col("id").alias(id_column), "n_words", "log_likelihood",
-                         F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))
+            sizes, sums, rare = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows), []
+
+            def texts(batch=batch, rare=rare) -> Iterator[list[bytes]]:
+                for text in batch.column("body"):
+                    words = split_words(text.as_py())
+                    rare.append(pa.array([word for word in words if word not in known], pa.string()))
+                    yield words
+
+            for line, places, owners in joined_lines(texts(), known, 8192):
+                for first in range(0, len(places), STEP):
+                    at, owner = places[first:first + STEP], owners[first:first + STEP]
+                    sizes += np.bincount(owner, minlength=len(sizes))
+                    sums += np.bincount(owner, forward(params, line, at)[3], len(sums))
+            ends = np.cumsum([0, *map(len, rare)])
+            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays([pa.array([], pa.string()), *rare]))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(sums), words],
+                                             names=["id", "n_words", "units", "rare"])
+
+    # Stored with a key of its own for each row, since ids may repeat or be null.
+    scored = stored(rows.mapInArrow(score, f"id {dict(rows.dtypes)['id']}, n_words long, units double, rare array<string>")
+                    .withColumn("row", F.monotonically_increasing_id()), "unit_scores")
+    within = (scored.select("row", F.explode("rare").alias("word")).join(word_shares(counts, frequent), "word")
+              .groupBy("row").agg(F.sum("share").alias("within")))
+    total = F.col("units") + F.coalesce("within", F.lit(0.0))
+    return (scored.select("id", "n_words", "units", "row").join(within, "row", "left")
+            .select(F.col("id").alias(id_column), "n_words", total.alias("log_likelihood"),
+                    F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood")))

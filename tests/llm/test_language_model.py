@@ -1,7 +1,10 @@
-"""The model's gradient step learns, and held-back scores prefer text like the corpus."""
+"""The model's gradient step learns, and scores are those of a plain loop and prefer text like the corpus."""
 
 from __future__ import annotations
 
+from collections import Counter
+from zlib import crc32
+
 import numpy as np
 
 from adpulse.llm import language_model as lm
@@ -16,28 +19,63 @@ def ordered(seed: int, count: int) -> list[str]:
 
 def test_probabilities_and_learning():
     flat = np.random.default_rng(0).normal(0, 0.1, lm.SIZE).astype(np.float32)
-    line = lm.units(" ".join(ordered(1, 400)), {f"w{k}".encode(): k + 1 for k in range(20)})
+    line = lm.units([word.encode() for word in ordered(1, 400)], {f"w{k}".encode(): k + 1 for k in range(20)})
     at, square = np.arange(2, len(line) - 2), np.full(lm.SIZE, 1e-4, np.float32)
-    logs = lm.forward(lm.split(flat), line, at)[2]
-    assert np.allclose(np.exp(logs).sum(axis=1), 1, atol=1e-4)
+    _, _, chances, before = lm.forward(lm.split(flat), line, at)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+    assert np.allclose(np.log(chances[np.arange(len(at)), line[at]]), before, atol=1e-4)
     for _ in range(60):
         lm.learn(flat, line, at, square)
-    after = lm.forward(lm.split(flat), line, at)[2]
-    assert after[np.arange(len(at)), line[at]].mean() > -0.5 > logs[np.arange(len(at)), line[at]].mean()
+    assert lm.forward(lm.split(flat), line, at)[3].mean() > -0.5 > before.mean()
 
 
 def test_shuffled_text_scores_lower(spark):
-    texts = [" ".join(ordered(k, 300)) for k in range(120)]
+    texts = [" ".join(ordered(k, 300)) for k in range(600)]
     mixed = [" ".join(np.random.default_rng(k).permutation(texts[k].split())) for k in range(10)]
-    got = {row.doc_id: row for row in lm.language_scores(documents(spark, texts + mixed), rounds=3).collect()}
-    scores = [got[3 * k].mean_log_likelihood for k in range(130)]
-    assert min(scores[:120]) > max(scores[120:])
+    got = {row.doc_id: row for row in lm.language_scores(documents(spark, texts + mixed)).collect()}
+    scores = [got[3 * k].mean_log_likelihood for k in range(610)]
+    assert min(scores[:600]) > max(scores[600:])
     assert got[0].n_words == 300 and np.isclose(got[0].log_likelihood, 300 * scores[0])
 
 
+def test_scores_match_a_plain_loop(spark):
+    """Every word counts: its unit's probability times its share among the words of that unit."""
+    texts = [text or "" for text in odd_texts()]
+    texts += [f"alpha x{k % 90}ab beta x{k % 7}cd ÜBER über" for k in range(300)]
+    texts += ["alpha x1ab beta", "alpha x80ab beta", "alpha onceab beta"]
+    rows = documents(spark, texts)
+    bodies = rows.selectExpr("coalesce(text, '') AS body")
+    known = lm.frequent_words(lm.word_counts(bodies))
+    params = lm.split(lm.fit_language_model(bodies, known))
+    counts = Counter(word for text in texts for word in lm.split_words(text))
+    assert set(known) == set(sorted(counts, key=lambda word: (-counts[word], word))[:lm.WORDS])
+    totals = Counter()
+    for word, n in counts.items():
+        totals[crc32(word[-2:]) % lm.ENDINGS] += n * (word not in known)
+    got = {row.doc_id: row for row in lm.language_scores(rows).collect()}
+    for k, text in enumerate(texts):
+        words = lm.split_words(text)
+        if len(words) > 3000:  # too slow one by one
+            continue
+        line, expected = lm.units(words, known), 0.0
+        for at, word in enumerate(words):
+            expected += lm.forward(params, line, np.array([at + 2]))[3][0]
+            expected += 0 if word in known else np.log(counts[word] / totals[crc32(word[-2:]) % lm.ENDINGS])
+        assert np.isclose(got[3 * k].log_likelihood, expected, rtol=1e-3, atol=1e-3)
+    last = [got[3 * k].log_likelihood for k in range(len(texts) - 3, len(texts))]
+    assert last[2] < min(last[:2])
+
+
 def test_odd_rows_and_empty_table(spark):
     got = {row.doc_id: row for row in lm.language_scores(documents(spark)).collect()}
     for k, text in enumerate(odd_texts()):
         words = len((text or "").encode().split())
         assert got[3 * k].n_words == words and (got[3 * k].mean_log_likelihood is None) == (words == 0)
     assert lm.language_scores(documents(spark, [])).count() == 0
+
+
+def test_repeated_rows_and_null_ids(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, None)], "doc_id long, text string")
+    got = lm.language_scores(rows).collect()
+    assert sorted(row.n_words for row in got) == [0, 2, 2, 2]
+    assert len({round(row.log_likelihood, 6) for row in got if row.n_words}) == 1
