@@ -29,6 +29,7 @@ WORDS, ENDINGS, HIDDEN = 191, 64, 24
 UNITS = 1 + WORDS + ENDINGS  # unit 0 stands outside of the text
 SIDES = (-2, -1, 1, 2)
 STEP = 1024  # words that one training step learns from
+SINGLE = 1 << 18  # multiplications in a matrix product that stays in one thread
 SHAPES = {"near": (len(SIDES) * UNITS, HIDDEN), "inner": (HIDDEN,), "out": (HIDDEN, UNITS), "bias": (UNITS,)}
 SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
 Params = dict[str, np.ndarray]
@@ -54,29 +55,41 @@ def units(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
     return np.array([0, 0, *ids, 0, 0], np.int64)
 
 
-def forward(params: Params, line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of the neighbours, hidden values, all units' probabilities, and the log-probability of the unit at each place."""
+def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix product, in blocks of rows so small that numpy computes each without waking further threads.
+
+    Tasks already keep every core busy, and threads that wait for work take their time.
+    """
+    out, step = np.empty((len(left), right.shape[1]), np.float32), SINGLE // right.size
+    for first in range(0, len(left), step):
+        np.matmul(left[first:first + step], right, out=out[first:first + step])
+    return out
+
+
+def forward(params: Params, line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the neighbours, hidden values, all units' weights, their sums, and the log-probability of the unit at each place."""
     rows = np.stack([line[at + side] + k * UNITS for k, side in enumerate(SIDES)])
-    hidden = np.tanh(sum(params["near"][row] for row in rows) + params["inner"])
-    scores = hidden @ params["out"]
-    scores += params["bias"]
-    scores -= scores.max(axis=1, keepdims=True)
+    hidden = np.ones((len(at), HIDDEN + 1), np.float32)  # the last one carries the bias
+    np.tanh(sum(params["near"][row] for row in rows) + params["inner"], out=hidden[:, :-1])
+    largest = float((np.abs(params["out"]).sum(axis=0) + params["bias"]).max())  # no score exceeds it
+    scores = product(hidden, np.vstack([params["out"], params["bias"] - max(0.0, largest - 80)]))
     own = scores[np.arange(len(at)), line[at]]
     np.exp(scores, out=scores)
     total = scores.sum(axis=1)
-    scores /= total[:, None]
-    return rows, hidden, scores, own - np.log(total)
+    return rows, hidden[:, :-1], scores, total, own - np.log(total)
 
 
 def learn(flat: np.ndarray, line: np.ndarray, at: np.ndarray, square: np.ndarray, rate: float = 0.05) -> None:
     """One adaptive step towards the units at these places."""
     params = split(flat)
-    rows, hidden, error, _ = forward(params, line, at)
-    error[np.arange(len(at)), line[at]] -= 1
-    error /= len(at)
-    inner = (error @ params["out"].T) * (1 - hidden**2)
+    rows, hidden, error, total, _ = forward(params, line, at)
+    error /= (total * len(at))[:, None]
+    error[np.arange(len(at)), line[at]] -= 1 / len(at)
+    inner = product(error, params["out"].T) * (1 - hidden**2)
+    step = SINGLE // params["out"].size
+    out = sum(hidden[first:first + step].T @ error[first:first + step] for first in range(0, len(at), step))
     near = np.stack([np.bincount(rows.ravel(), np.tile(column, len(SIDES)), len(params["near"])) for column in inner.T], axis=1)
-    grad = np.concatenate([near.ravel(), inner.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)]).astype(np.float32)
+    grad = np.concatenate([near.ravel(), inner.sum(axis=0), out.ravel(), error.sum(axis=0)]).astype(np.float32)
     square += grad * grad
     flat -= rate * grad / (np.sqrt(square) + 1e-6)
 
@@ -106,8 +119,8 @@ def gather(lines: list[np.ndarray], owners: list[np.ndarray]) -> tuple[np.ndarra
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """Every word of ``docs`` (body) and how often it occurs, as a stored table."""
-    lower = F.translate("body", ascii_uppercase, ascii_lowercase)
-    words = docs.select(F.explode(F.split(lower, "[\\x20\\x09-\\x0D]+")).alias("word")).filter("word != ''")
+    plain = F.translate("body", ascii_uppercase + "\t\n\x0b\x0c\r", ascii_lowercase + " " * 5)
+    words = docs.select(F.explode(F.split(plain, " ")).alias("word")).filter("word != ''")
     return stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
 
 
@@ -195,7 +208,7 @@ def language_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 for first in range(0, len(places), STEP):
                     at, owner = places[first:first + STEP], owners[first:first + STEP]
                     sizes += np.bincount(owner, minlength=len(sizes))
-                    sums += np.bincount(owner, forward(params, line, at)[3], len(sums))
+                    sums += np.bincount(owner, forward(params, line, at)[4], len(sums))
             ends = np.cumsum([0, *map(len, rare)])
             words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays([pa.array([], pa.string()), *rare]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(sums), words],

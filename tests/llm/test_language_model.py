@@ -21,12 +21,31 @@ def test_probabilities_and_learning():
     flat = np.random.default_rng(0).normal(0, 0.1, lm.SIZE).astype(np.float32)
     line = lm.units([word.encode() for word in ordered(1, 400)], {f"w{k}".encode(): k + 1 for k in range(20)})
     at, square = np.arange(2, len(line) - 2), np.full(lm.SIZE, 1e-4, np.float32)
-    _, _, chances, before = lm.forward(lm.split(flat), line, at)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+    params = lm.split(flat)
+    _, hidden, weights, total, before = lm.forward(params, line, at)
+    chances = np.exp(hidden @ params["out"] + params["bias"])
+    chances /= chances.sum(axis=1, keepdims=True)
+    assert np.allclose(weights / total[:, None], chances, atol=1e-5)
     assert np.allclose(np.log(chances[np.arange(len(at)), line[at]]), before, atol=1e-4)
     for _ in range(60):
         lm.learn(flat, line, at, square)
-    assert lm.forward(lm.split(flat), line, at)[3].mean() > -0.5 > before.mean()
+    assert lm.forward(lm.split(flat), line, at)[4].mean() > -0.5 > before.mean()
+
+
+def test_gradient_matches_differences():
+    flat = np.random.default_rng(0).normal(0, 0.3, lm.SIZE).astype(np.float32)
+    line = lm.units([b"a", b"b", b"c", b"a", b"d"] * 20, {b"a": 1, b"b": 2})
+    at, square, moved = np.arange(2, len(line) - 2), np.zeros(lm.SIZE, np.float32), flat.copy()
+    lm.learn(moved, line, at, square)
+    slopes = np.sqrt(square)
+    for part in np.split(np.arange(lm.SIZE), np.cumsum([int(np.prod(shape)) for shape in lm.SHAPES.values()])[:-1]):
+        k, losses = part[slopes[part].argmax()], []
+        for step in (0.01, -0.01):
+            changed = flat.copy()
+            changed[k] += step
+            losses.append(-lm.forward(lm.split(changed), line, at)[4].astype(float).mean())
+        slope = (losses[0] - losses[1]) / 0.02
+        assert np.isclose(abs(slope), slopes[k], rtol=0.02) and (moved[k] < flat[k]) == (slope > 0)
 
 
 def test_shuffled_text_scores_lower(spark):
@@ -59,7 +78,7 @@ def test_scores_match_a_plain_loop(spark):
             continue
         line, expected = lm.units(words, known), 0.0
         for at, word in enumerate(words):
-            expected += lm.forward(params, line, np.array([at + 2]))[3][0]
+            expected += lm.forward(params, line, np.array([at + 2]))[4][0]
             expected += 0 if word in known else np.log(counts[word] / totals[crc32(word[-2:]) % lm.ENDINGS])
         assert np.isclose(got[3 * k].log_likelihood, expected, rtol=1e-3, atol=1e-3)
     last = [got[3 * k].log_likelihood for k in range(len(texts) - 3, len(texts))]
