@@ -4,7 +4,11 @@ A surrogate follows from a secret key and the value, so a person or account
 keeps one surrogate through the whole corpus. It keeps the value's form:
 digits stay digits, letters keep their case and script, card numbers keep a
 valid check digit, network addresses stay valid, and a name keeps the gender
-that its title tells. Surrogates that two values would share, or that are real
+that its title tells.
+
+People are found by a title: all names after it are replaced, and so is every
+other mention of one of these names in the same document, with or without a
+title. Initials and particles such as "von" stay. Surrogates that two values would share, or that are real
 values themselves, are found over the whole corpus and drawn again.
 """
 
@@ -20,6 +24,19 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.storage import stored
 
+TITLES = {"man": ("Mr", "Herr", "Herrn", "Sr", "г-н"), "woman": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Sra", "г-жа"),
+          "person": ("Dr", "Prof")}
+CAPITAL = r"(?![a-zß-öø-ÿα-ωа-џ])[^\W\d_]"  # or a letter of a script without case
+NAME = rf"{CAPITAL}[^\W\d_]*(?:['’-]{CAPITAL}[^\W\d_]*)*"
+BETWEEN = rf"(?: (?:{CAPITAL}\.|van|von|de|del|der|den|di|da|la|le|zu|bin|ibn))"
+FULL_NAME = rf"(?!(?:{'|'.join(TITLES['person'])})\b){NAME}(?:{BETWEEN}{{0,2}} {NAME}\b(?!\.\w)){{0,3}}"
+
+
+def titled(kind: str) -> str:
+    """A pattern of the full name after one of the kind's titles."""
+    return "(?<= )(?:" + "|".join(rf"(?<=\b{title}{dot} )" for title in TITLES[kind] for dot in ("", r"\.")) + ")" + FULL_NAME
+
+
 # What is looked for, the first match at a place wins.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
@@ -29,20 +46,20 @@ PATTERNS = {
     "card": r"\b[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}\b",
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}\b",
-    "man": r"(?<= )(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bHerr )|(?<=\bSr\. )|(?<=\bг-н ))[^\W\d_]+",
-    "woman": r"(?<= )(?:(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bFrau )|(?<=\bMme )|(?<=\bSra\. )|(?<=\bг-жа ))[^\W\d_]+",
+    **{kind: titled(kind) for kind in TITLES},
 }
 FINDER = re.compile("|".join(f"(?P<{name}>{pattern})".replace("\\1", f"(?P=gap_{name})").replace("([ -]?)", f"(?P<gap_{name}>[ -]?)")
                              for name, pattern in PATTERNS.items()))
 # Every match holds one of these short signs, and none holds a line break or any of the other breaks.
-HINT = re.compile(r"\d[ ().-]{0,2}\d|@|AKIA|\bgh[pousr]_|\bsk-|\b[0-9A-Fa-f]{32}|\b(?:M[rs]|Mrs|Mme|Herr|Frau|Sra?|г-жа|г-н)\b")
+HINT = re.compile(r"\d[ ().-]{0,2}\d|@|AKIA|\bgh[pousr]_|\bsk-|\b[0-9A-Fa-f]{32}|\b(?:" + "|".join(sum(TITLES.values(), ())) + r")\b")
 BREAKS = "\n,;"
+NAMES = re.compile(rf"\b{NAME}")
 NEXT_BREAK = re.compile(f"[{BREAKS}]")
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "greek": "αβγδεζηθικλμνξοπρστυφχψω", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
 
 
-def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Kind, value, start and stop of everything personal in a text.
+def matches(text: str) -> Iterator[tuple[str, str, int, int]]:
+    """Kind, value, start and stop of everything in a text that a pattern finds, full names as a whole.
 
     Only the stretches between breaks that hold a sign are searched with all patterns.
     """
@@ -55,6 +72,31 @@ def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
             yield next(name for name in PATTERNS if match[name] is not None), match[0], start + match.start(), start + match.end()
 
 
+def entities(text: str) -> list[tuple[str, str, int, int]]:
+    """Kind, value, start and stop of everything personal in a text, in order, each part of a name on its own."""
+    found, kinds = [], {}
+    for kind, value, start, stop in matches(text):
+        if kind not in TITLES:
+            found.append((kind, value, start, stop))
+            continue
+        for part in NAMES.finditer(value):
+            if part.start() == 0 or len(part[0]) > 1:
+                found.append((kind, part[0], start + part.start(), start + part.end()))
+                if kinds.get(part[0], "person") == "person":
+                    kinds[part[0]] = kind
+    if not kinds:
+        return found
+    # A title that tells no gender, or none at all: the name's other mentions tell it.
+    found = [(kinds[value] if kind == "person" else kind, value, *place) for kind, value, *place in found]
+    taken, k = list(found), 0
+    for part in NAMES.finditer(text):
+        while k < len(taken) and taken[k][3] <= part.start():
+            k += 1
+        if len(part[0]) > 1 and part[0] in kinds and (k == len(taken) or part.end() <= taken[k][2]):
+            found.append((kinds[part[0]], part[0], part.start(), part.end()))
+    return sorted(found, key=lambda entity: entity[2])
+
+
 def drawn(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
     """Endless numbers that follow from the key and the value."""
     block = 0
@@ -103,7 +145,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "card":
         digits = [int(c) for c in new if c.isdigit()]
         return new[:-1] + str(check_digit(digits[:-1]))
-    if kind in ("man", "woman"):  # short names run out, so later attempts are longer
+    if kind in TITLES:  # short names run out, so later attempts are longer
         new += "".join(like("a", next(numbers), False) for _ in range(attempt // 3))
     if kind in ("man", "woman") and len(new) > 1 and LETTERS["latin"].find(new[-1].lower()) >= 0:
         ends = "aei" if kind == "woman" else "nrst"
