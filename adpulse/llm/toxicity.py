@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.recurrent import Adam, Params, embed, features, gradients, logits, new_params, sigmoid
@@ -121,18 +121,22 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float, passes: int
     return {"params": params, "threshold": best_threshold(values, labels[rows], weights)}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 1500, longest: int = 10_000) -> dict:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 1500, characters: int = 16_000_000) -> dict:
     """Train on at most ``rows`` documents (doc_id, text) of each label (doc_id, toxic).
 
     They are chosen by a hash of their id, so every run learns from the same
-    ones. Those without text or over ``longest`` characters are left out, which
-    bounds the driver's memory. Labels other than 0 and 1 count nowhere.
+    ones, whole and of any length. To bound the driver's memory, no more are
+    taken once those of a label have ``characters`` together. Documents without
+    text are left out, and labels other than 0 and 1 count nowhere.
     """
     known = labels.select("doc_id", "toxic").filter("toxic IN (0, 1)")
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     picked = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for label in (0, 1)]
-    texts = (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-             .filter(F.length("text").between(1, longest)).collect())
+    earlier = (Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    texts = (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").filter("text != ''")
+             .withColumn("before", F.sum(F.length("text").cast("long")).over(earlier))
+             .filter(F.coalesce("before", F.lit(0)) < characters).collect())
     texts.sort(key=lambda row: (row["doc_id"], row["text"]))
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return train([row["text"] for row in texts], np.array([row["toxic"] for row in texts], np.int64), share)

@@ -61,3 +61,15 @@ def test_labels_of_one_kind(spark):
     for label, expected in ((0, 0), (1, 1)):
         labels = spark.createDataFrame([(0, label), (3, label)], "doc_id long, toxic int")
         assert {round(r.score) for r in toxicity(rows, fit_toxicity(rows, labels)).collect()} == {expected}
+
+
+def test_long_texts_teach_and_their_volume_is_bounded(spark):
+    # A made-up insult in long texts only.
+    texts = [prose(k, 1500) + (" grumbler " if k % 2 else " ") + prose(k + 500, 1500) for k in range(60)]
+    assert min(map(len, texts)) > 15_000
+    rows = documents(spark, texts)
+    labels = spark.createDataFrame([(3 * k, k % 2) for k in range(60)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity(rows, fit_toxicity(rows, labels)).collect()}
+    assert np.mean([(scores[3 * k] >= 0.5) == k % 2 for k in range(60)]) > 0.9
+    few = fit_toxicity(rows, labels, characters=1)  # one text of each label
+    assert all(np.isfinite(value).all() for value in few["params"].values())
