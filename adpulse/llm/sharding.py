@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.storage import stored
 
+SMALL = 500_000  # rows of three numbers that every executor can hold
+
 
 def draw(id_column: str, shard: Column, seed: int) -> Column:
     """The row's seeded hash for one shard."""
@@ -54,5 +56,7 @@ def shuffled_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", tex
     before = (mixed.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("rows"))
               .selectExpr("shard", "bucket", "coalesce(sum(rows) OVER (PARTITION BY shard ORDER BY bucket"
                           " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before"))
+    if shards * buckets <= SMALL:  # else Spark chooses how to join them
+        before = F.broadcast(before)
     return (mixed.join(before, ["shard", "bucket"])
             .select("id", "body", "shard", (F.col("before") + F.col("place")).alias("slot"), "grown_shard"))
