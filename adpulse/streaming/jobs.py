@@ -3,16 +3,21 @@
 The logs arrive as append-only files read by Structured Streaming. Each
 micro-batch is filtered (strict day, active advertisers through a
 stream-static semi join), counted by ``(date, advertiser_id, product_id)``, and
-written as its own partition of the day's counts. The sum over a day's batches
+written to one of the day's ``slots`` in turn. The sum over a day's slots
 is the streaming state, so it lives on shared storage and needs no watermark:
 a row counts however late it arrives. The days a batch touched are then
 re-ranked from their counts, so a product that leaves a day's top ``k`` leaves
 no row behind.
 
-Exactly once: the source's offsets are checkpointed, and partitions are named
-by batch id. A batch replayed after a stop overwrites its own counts and ranks
-the same days again. A batch writes only its own counts, however large the
-days that it touches have become.
+Before a slot is used again, the day's counts so far are summed into its total,
+and older counts no longer matter. So a day keeps at most ``slots`` + 2
+partitions however many batches touch it, and most batches write only their own
+counts.
+
+Exactly once: the source's offsets are checkpointed, and all counts carry their
+batch id. A batch replayed after a stop overwrites its own counts and ranks the
+same days again. A day has two places for its total and a new total never
+replaces the current one, so a stop while it is written loses nothing.
 """
 
 from __future__ import annotations
@@ -34,12 +39,21 @@ from adpulse.session import join_path
 from adpulse.sources import fs, results
 
 COUNTED = {"ads_views": ["click", "impression"], "product_views": ["views"]}
+TOTAL_SLOTS = (-1, -2)
 
 
 def counts_schema(log: str) -> T.StructType:
     """Stored counts of a log; rows without a product stay as one null-product group, for the placeholder."""
     counted = ", ".join(f"{name} long" for name in COUNTED[log])
-    return T.StructType.fromDDL(f"advertiser_id string, product_id string, {counted}, date date, batch long")
+    return T.StructType.fromDDL(f"advertiser_id string, product_id string, {counted}, batch long, date date, slot int")
+
+
+def current_counts(rows: DataFrame) -> DataFrame:
+    """Stored counts without those that a day's latest total includes; ``total`` is that total's (batch, slot)."""
+    totals = rows.where(F.col("slot") < 0).groupBy("date").agg(F.max(F.struct("batch", "slot")).alias("total"))
+    is_total = (F.col("slot") == F.col("total.slot")) & (F.col("batch") == F.col("total.batch"))
+    is_newer = (F.col("slot") >= 0) & (F.col("batch") > F.coalesce("total.batch", F.lit(-1)))
+    return rows.join(totals, "date", "left").where(is_newer | F.coalesce(is_total, F.lit(False)))
 
 
 def log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,40 +105,64 @@ class StreamingRankings:
     are saved when the stream first starts. Each re-ranked day is then written
     to the stored table as its first rows upserted with the day's ranking, so
     keys from partial days that the final ranking lacks do not remain.
+
+    ``slots`` is the number of batches whose counts a day keeps apart. More make
+    totals rarer and each ranking read more files. It may change between runs.
     """
 
     def __init__(self, spark: SparkSession, advertiser_ids: DataFrame, layout: StreamLayout,
                  start: dt.date | str, end: dt.date | str | None = None, k: int = TOP_K,
-                 stored: dict[str, str] | None = None) -> None:
+                 stored: dict[str, str] | None = None, slots: int = 16) -> None:
         self.spark = spark
         self.advertiser_ids = advertiser_ids.select("advertiser_id")
         self.layout = layout
         self.start, self.end = as_date(start), as_date(end) if end is not None else None
         self.k = k
         self.stored = stored or {}
+        self.slots = slots
 
     # --- counts -------------------------------------------------------------------------
 
     def _store_counts(self, batch_counts: DataFrame, log: str, batch_id: int) -> list[dt.date]:
-        """Write a batch's counts to its own partitions; return the days it touched."""
-        rows = batch_counts.select(*KEY, *COUNTED[log], F.lit(batch_id).alias("batch")).persist(StorageLevel.MEMORY_AND_DISK)
+        """Write a batch's counts to its slot of each day; return the days it touched."""
+        slot = batch_id % self.slots
+        rows = batch_counts.select(*KEY, *COUNTED[log], F.lit(batch_id).cast("long").alias("batch"),
+                                   F.lit(slot).alias("slot")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = sorted(row[0] for row in rows.select("date").distinct().collect())
+            used = [day for day in days
+                    if fs.exists(self.spark, join_path(self.layout.counts(log), f"date={day.isoformat()}", f"slot={slot}"))]
+            if used:
+                self._total_days(log, used, batch_id - 1)
             if days:
-                (rows.repartitionByRange("date", "advertiser_id").write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(self.layout.counts(log)))
+                self._write_counts(rows, log)
             return days
         finally:
             rows.unpersist()
 
-    def counts(self, log: str, days: list[dt.date] | None = None) -> DataFrame:
-        """The log's counts so far, summed over all batches, of all days or of ``days``."""
+    def _write_counts(self, rows: DataFrame, log: str) -> None:
+        (rows.repartitionByRange("date", "advertiser_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date", "slot").parquet(self.layout.counts(log)))
+
+    def _total_days(self, log: str, days: list[dt.date], last: int) -> None:
+        """Sum the counts of ``days`` through batch ``last`` into a new total, unless there is one already."""
+        first, second = TOTAL_SLOTS
+        rows = current_counts(self._stored_counts(log, days)).where(
+            (F.col("batch") <= last) & (F.coalesce("total.batch", F.lit(-1)) < last))
+        slot = F.when(F.col("total.slot") == first, second).otherwise(first)
+        summed = rows.groupBy(*KEY, slot.alias("slot")).agg(*[F.sum(name).alias(name) for name in COUNTED[log]])
+        self._write_counts(summed.withColumn("batch", F.lit(last).cast("long")), log)
+
+    def _stored_counts(self, log: str, days: list[dt.date] | None) -> DataFrame:
         folder, schema = self.layout.counts(log), counts_schema(log)
         paths = [folder] if days is None else [join_path(folder, f"date={day.isoformat()}") for day in days]
         paths = [path for path in paths if fs.exists(self.spark, path)]
-        rows = (self.spark.read.schema(schema).option("basePath", folder).parquet(*paths) if paths
+        return (self.spark.read.schema(schema).option("basePath", folder).parquet(*paths) if paths
                 else self.spark.createDataFrame([], schema))
-        summed = rows.groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in COUNTED[log]])
+
+    def counts(self, log: str, days: list[dt.date] | None = None) -> DataFrame:
+        """The log's counts so far, summed over all batches, of all days or of ``days``."""
+        summed = current_counts(self._stored_counts(log, days)).groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in COUNTED[log]])
         return summed.withColumn("ctr", ctr(F.col("click"), F.col("impression"))) if log == "ads_views" else summed
 
     # --- rankings -----------------------------------------------------------------------
