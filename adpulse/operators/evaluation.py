@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import as_date
@@ -77,3 +77,20 @@ def ranking_differences(stored: DataFrame, fresh: DataFrame, model: str) -> Data
                for side in ("stored", "fresh") for c, kind in types.items()]
     return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
         F.lit(model).alias("model"), *KEY, "status", *columns)
+
+
+def confirmed_by_views(top_ctr: DataFrame, top_product: DataFrame) -> DataFrame:
+    """Per month: TOP_CTR's products, how many TOP_PRODUCT names too, and the click-through rate of these and of the others.
+
+    Rates are total clicks over total impressions. Placeholders are left out; a
+    rate is null when no product with impressions stands behind it.
+    """
+    named = top_product.select(*KEY, F.lit(True).alias("named"))
+    rows = top_ctr.where(F.col("product_id") != PLACEHOLDER).join(named, KEY, "left")
+
+    def rate(chosen: Column) -> Column:
+        return F.try_divide(F.sum(F.when(chosen, F.col("click"))).cast("double"), F.sum(F.when(chosen, F.col("impression"))))
+
+    return rows.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("products"), F.count("named").alias("confirmed"),
+        rate(F.col("named").isNotNull()).alias("confirmed_ctr"), rate(F.col("named").isNull()).alias("other_ctr"))

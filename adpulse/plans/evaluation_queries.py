@@ -19,6 +19,7 @@ from adpulse.plans.log_queries import top_ctr_sql, top_product_sql
 from adpulse.schemas import LOOKBACK_DAYS, TOP_CTR, TOP_PRODUCT
 from adpulse.session import join_path, new_work_dir
 from adpulse.sources import tables
+from adpulse.sources.bucketed import BucketedHistories
 
 
 def _rankings(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> dict[str, DataFrame]:
@@ -163,3 +164,20 @@ def learn_product_ctr(spark: SparkSession, data_dir: str, start: dt.date = LOG_S
             .select(*ctr_model.PRODUCT, "click", "impression", ctr_model.predicted(*weights).alias("predicted_ctr")))
     ctr_model.error_report(rows, learned).write.parquet(join_path(root, "report"))
     return rows
+
+
+CONFIRMED_RECOMMENDATIONS_SQL = (
+    "WITH r AS (SELECT c.*, p.product_id IS NOT NULL AS named FROM topctr_results c LEFT JOIN topproduct_results p "
+    "USING (date, advertiser_id, product_id) WHERE c.product_id <> '-') "
+    "SELECT date_trunc('month', date)::DATE, count(*), count(*) FILTER (named), "
+    "sum(click) FILTER (named) / nullif(sum(impression) FILTER (named), 0), "
+    "sum(click) FILTER (NOT named) / nullif(sum(impression) FILTER (NOT named), 0) FROM r GROUP BY 1")
+
+
+def confirmed_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether products that both models recommend are clicked more often than those of TOP_CTR alone, per month."""
+    root = new_work_dir(spark, "histories")
+    histories = BucketedHistories(spark, root.rsplit("/", 1)[1].replace("-", "_"), root)
+    for model in (TOP_CTR, TOP_PRODUCT):
+        histories.load(model, tables.stored_results(spark, data_dir, model))
+    return evaluation.confirmed_by_views(histories.read(TOP_CTR), histories.read(TOP_PRODUCT))
