@@ -32,10 +32,11 @@ def without(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], condition
     """The documents but for those whose decision meets the condition.
 
     ``decide`` gets the documents with a number for each row in the column ``ROW``
-    and returns its decisions with that column. The numbers follow the order of the
-    stored files, so both reads of the documents give a row the same one.
+    and returns its decisions with that column. The numbers are stored with the
+    documents: they depend on how Spark splits the files, which changes with the
+    number of cores, so numbering again for the second read could drop other rows.
     """
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{name}-numbered")
     dropped = stored(decide(rows).filter(condition).select(ROW), name)
     return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
