@@ -38,3 +38,17 @@ def test_rows_with_missing_and_shared_ids_are_judged_one_by_one(spark, small_dir
     assert texts("benchmark") == [text for text in everything if leak not in text]
     assert set(texts("toxicity")) <= set(everything)
     assert stages["packing"](spark, docs, small_dir).agg({"length": "sum"}).first()[0] >= len(rows)
+
+
+def test_decisions_hold_when_the_cluster_changes(spark, tmp_path):
+    """Spark splits files by the number of cores, so the second read may come in other parts than the first."""
+    path = str(tmp_path / "docs")
+    spark.range(40).withColumnRenamed("id", "doc_id").repartition(4).write.parquet(path)
+    cores = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(cores, "4")
+        kept = corpus_pipeline.without(spark.read.parquet(path), lambda rows: rows, "doc_id % 2 = 0", "even")
+        spark.conf.set(cores, "1")
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 40, 2))
+    finally:
+        spark.conf.unset(cores)
