@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from adpulse.schemas import PLACEHOLDER, TOP_CHANGERS
 
+# Stored rows that one task of the streaks report sorts and groups, on average.
+STREAK_ROWS_PER_TASK = 500_000
+
 
 def daily_product_sets(results: DataFrame) -> DataFrame:
     """(advertiser_id, date, products): each stored day's product ids, sorted by code point."""
@@ -68,8 +71,14 @@ def recommendation_streaks(results: DataFrame, model: str) -> DataFrame:
     Gaps and islands: within one (advertiser, product), the date minus its
     row number is constant along a run of consecutive days. A group is one
     product's stored days, so it is bounded by the history length.
+
+    These rows are some 30 times larger in a task's memory than in a shuffle,
+    whose bytes would otherwise set the number of tasks. The number of stored
+    rows sets it instead, so a task's memory does not grow with the history.
     """
-    days = results.where(F.col("product_id") != PLACEHOLDER).select("advertiser_id", "product_id", "date")
+    tasks = results.count() // STREAK_ROWS_PER_TASK + 1
+    days = (results.where(F.col("product_id") != PLACEHOLDER).select("advertiser_id", "product_id", "date")
+            .repartition(tasks, "advertiser_id", "product_id"))
     order = Window.partitionBy("advertiser_id", "product_id").orderBy("date")
     islands = days.withColumn("island", F.date_sub(F.col("date"), F.row_number().over(order)))
     runs = islands.groupBy("advertiser_id", "product_id", "island").agg(
