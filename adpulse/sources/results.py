@@ -170,18 +170,19 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, model: str | T.S
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, path: str, model: str | T.StructType,
-                 days: list[dt.date] | None = None) -> None:
+                 days: list[dt.date] | None = None, in_order: bool = False) -> None:
     """Replace whole days of a table with ``rows``, all at once for readers.
 
     Unlike ``upsert``, stored keys of those days that ``rows`` lacks are
     dropped. With ``days``, which must hold every day in ``rows``, those without
     rows are emptied; otherwise only days with rows are replaced. ``rows`` may
-    come from the table itself.
+    come from the table itself. Rows read from files that are laid out by day
+    and advertiser already are ``in_order`` and not shuffled again.
     """
     create_table(spark, path, model)
     apply_pending(spark, path, model)
     stage = new_work_dir(spark, "days")
-    _write_partitions(conform(rows, model), stage, mode="overwrite")
+    _write_partitions(conform(rows, model), stage, mode="overwrite", shuffle=not in_order)
     if days is None:
         days = [row[0] for row in read_table(spark, stage, model).select("date").distinct().collect()]
     _finish_stage(spark, path, stage, days)

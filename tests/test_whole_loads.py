@@ -69,6 +69,23 @@ def test_a_second_repair_changes_nothing(spark, tmp_path):
                         ("p01", "beyond the cut"), ("p03", "beyond the cut")}, set()]
 
 
+def test_a_repair_computes_new_rankings_at_most_twice(spark, tmp_path):
+    table = str(tmp_path / "table")
+    results.create_table(spark, table, TOP_PRODUCT, rows(spark, "p0", DAYS))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            computed.add(len(part))
+            yield part
+
+    fresh = rows(spark, "p1", DAYS).mapInPandas(count, results.schema_of(TOP_PRODUCT))
+    repair_table(spark, table, TOP_PRODUCT, fresh, spark.createDataFrame([("A",)], "advertiser_id string"),
+                 DAYS[0], DAYS[2], str(tmp_path / "removed"))
+    assert stored(spark, table) == {(day, "p1", 1) for day in DAYS}
+    assert computed.value <= 2 * len(DAYS)  # once for the bounds of the stored files, once for their rows
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_event_history_and_rows_set_aside_hold_every_row(spark, folder):
     from adpulse.operators import event_history
