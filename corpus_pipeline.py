@@ -35,8 +35,9 @@ def without(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], condition
     and returns its decisions with that column. The numbers are stored with the
     documents: they depend on how Spark splits the files, which changes with the
     number of cores, so numbering again for the second read could drop other rows.
+    Each stage keeps such a copy of all its texts, so they are compressed well.
     """
-    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{name}-numbered")
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{name}-numbered", compression="zstd")
     dropped = stored(decide(rows).filter(condition).select(ROW), name)
     return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 

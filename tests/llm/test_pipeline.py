@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import corpus_pipeline
 from adpulse.llm.exact_dedup import exact_groups
 from adpulse.llm.storage import stored, table
+from adpulse.session import shared_dir
 
 
 def test_stages_keep_columns_and_take_effect(spark, small_dir):
@@ -52,3 +56,15 @@ def test_decisions_hold_when_the_cluster_changes(spark, tmp_path):
         assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 40, 2))
     finally:
         spark.conf.unset(cores)
+
+
+def test_the_numbered_copy_is_smaller_than_its_documents(spark, small_dir, tmp_path):
+    table(spark, small_dir, "documents").coalesce(1).write.parquet(str(tmp_path / "docs"), compression="snappy")
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    corpus_pipeline.without(docs, lambda rows: rows, "doc_id % 2 = 0", "copy-size")
+    copy, = glob.glob(f"{shared_dir(spark).removeprefix('file:')}/copy-size-numbered-*")
+
+    def size(folder: str) -> int:
+        return sum(os.path.getsize(part) for part in glob.glob(f"{folder}/*.parquet"))
+
+    assert 0 < size(copy) < 0.9 * size(str(tmp_path / "docs"))
