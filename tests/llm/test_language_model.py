@@ -98,3 +98,24 @@ def test_repeated_rows_and_null_ids(spark):
     got = lm.language_scores(rows).collect()
     assert sorted(row.n_words for row in got) == [0, 2, 2, 2]
     assert len({round(row.log_likelihood, 6) for row in got if row.n_words}) == 1
+
+
+def test_only_uncommon_words_are_joined(spark, monkeypatch):
+    """Common words bring their counts along, and scores are the same as with every word joined."""
+    texts = [f"alpha x{k}ab x{k % 300}cd {'long' * 20}{k % 3}" for k in range(900)]  # made up
+    frames, store = {}, lm.stored
+
+    def kept(frame, name):
+        frames[name] = store(frame, name)
+        return frames[name]
+
+    monkeypatch.setattr(lm, "stored", kept)
+    found = []
+    for part in (1_000_000, 2000, 1):  # all short words are common, then those that occur twice, then none
+        monkeypatch.setattr(lm, "COMMON", part)
+        scores = sorted((row.doc_id, row.log_likelihood) for row in lm.language_scores(documents(spark, texts)).collect())
+        joined = {row.word for row in frames["known_scores"].selectExpr("explode(others) AS word").collect()}
+        found.append((np.array(scores), joined))
+    (first, few), (second, some), (third, every) = found
+    assert np.allclose(first, second) and np.allclose(first, third)
+    assert all(len(word) > lm.LONGEST for word in few) and few < some < every
