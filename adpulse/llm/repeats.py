@@ -172,7 +172,7 @@ def batch(names: list[str], rows: list[tuple], kinds: list[pa.DataType]) -> pa.R
 
 
 def repeated_strings(texts: DataFrame, width: int, piece_bytes: int = 1 << 20) -> DataFrame:
-    """Runs (doc, first, last) of starts of repeated strings in ``texts`` (doc, body)."""
+    """Runs (doc, first, last) of starts of repeated strings in ``texts`` (doc, body; other columns are ignored)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -216,10 +216,10 @@ def repeated_strings(texts: DataFrame, width: int, piece_bytes: int = 1 << 20) -
         yield batch(names, list(shard.finish()), kinds)
 
     kind = "anchor long, doc long, first int, starts int"
-    places = (texts.mapInArrow(find, kind).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, kind)
+    places = (texts.select("doc", "body").mapInArrow(find, kind)
+              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, kind)
               .groupBy("doc").agg(F.collect_set(F.struct("anchor", "first", "starts")).alias("places")))
-    return (texts.join(stored(places, "anchors"), "doc").select("doc", "body", "places")
-            .mapInArrow(surround, "anchor long, doc long, first int, around binary")
+    return (texts.join(places, "doc").mapInArrow(surround, "anchor long, doc long, first int, around binary")
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc long, first long, last long"))
 
 
@@ -235,8 +235,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("body"))
     rows = rows.withColumn("doc", F.xxhash64("id", "body"))
-    found = repeated_strings(rows.select("doc", "body"), width)
-    starts = stored(found.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("starts")), "repeats")
+    # Both joins of the texts are in one plan and need the same columns, so Spark shuffles the texts once for both.
+    found = repeated_strings(rows, width)
+    starts = found.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -260,5 +261,5 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 names=["id", "n_bytes", "n_removed", "spans", "kept_sha256"])
 
     schema = f"id {dict(rows.dtypes)['id']}, n_bytes long, n_removed long, spans array<struct<start:long,stop:long>>, kept_sha256 string"
-    return (rows.join(starts, "doc", "left").select("id", "body", "starts").mapInArrow(remove, schema)
-            .withColumnRenamed("id", id_column))
+    result = rows.join(starts, "doc", "left").select("id", "body", "starts").mapInArrow(remove, schema)
+    return stored(result, "repeats").withColumnRenamed("id", id_column)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pytest
 
+from adpulse.llm import repeats
 from adpulse.llm.repeats import Shard, anchors, without_repeats
 from adpulse.llm.suffix_array import common_prefixes, suffix_array, words_at
 from tests.llm.samples import documents, odd_texts, prose
@@ -43,6 +45,19 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(row.n_removed == row.n_bytes for row in without_repeats(rows).collect()) == [False, True, True]
 
 
+def test_texts_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "stored", lambda frame, name: frame)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # join as over a large table
+    try:
+        result = without_repeats(documents(spark, [prose(1, 60), prose(1, 60), prose(2, 60)]))
+        assert sorted(row.n_removed > 0 for row in result.collect()) == [False, True, True]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange \[[^]]*\bbody#", final_plan)) == 1
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 900, 1 << 20])
 def test_pieces_merge(piece_bytes):
     common, texts = prose(9, 25).encode()[:120], []
