@@ -9,15 +9,14 @@ from __future__ import annotations
 import os
 import re
 from pathlib import Path
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 KEPT_WORDS = 800_000
-MARK = "|"
-TOGETHER = 64  # words encoded as one text, with marks between them
-# ASCII punctuation that ends a word after an ASCII letter is a token run of its own.
-ENDING = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?= |$)")
+# ASCII punctuation that ends a word after a lower-case Latin letter is a token run of its own.
+ENDING = re.compile(rb"[!-/:-@\[-`{-~](?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))[!-/:-@\[-`{-~]*(?= |$)")
+LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -40,40 +39,45 @@ def split_words(text: str) -> list[bytes]:
     """
     data = text.encode().replace(b"\n", b" ")
     if b"<|" not in data and b"\xcc" not in data:
-        data = ENDING.sub(rb" \1", data.lower())
+        data = ENDING.sub(rb" \g<0>", data.lower())
     return data.split(b" ")
 
 
+class KnownWords(dict[bytes, bytes]):
+    """The ids of each word, found when it is first looked up.
+
+    A word of lower-case Latin letters is one run that the tokenizer leaves as
+    it is, so it goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.spelling = {code: tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if LETTERS.fullmatch(text):
+            ids = [token.id for token in self.model.tokenize(text if text.isascii() else text.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self[word] = found = pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
-
-    def learn(self, words: list[bytes]) -> None:
-        """Add the ids of words that are not known yet."""
-        plain = [word for word in words if MARK.encode() not in word]
-        groups = [plain[k:k + TOGETHER] for k in range(0, len(plain), TOGETHER)]
-        groups += [[word] for word in words if MARK.encode() in word]
-        texts = [f" {MARK} ".join(word.decode() for word in group) for group in groups]
-        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids = np.array(coded.ids, "<u4")
-            cuts = np.flatnonzero(ids == self.mark).tolist() if len(group) > 1 else []
-            data = ids.tobytes()
-            for word, start, stop in zip(group, [-1, *cuts], [*cuts, len(ids)], strict=True):
-                self.known[word] = data[4 * start + 4:4 * stop]
+        self.known = KnownWords(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four bytes each."""
-        words = split_words(text)
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, set(words)
-        self.learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, split_words(text)))
 
 
 def encoder(definition: str) -> WordEncoder:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from adpulse.llm.cutting_stock import plan
 from adpulse.llm.packing import packed
-from adpulse.llm.word_tokens import default_tokenizer, encoder
+from adpulse.llm.word_tokens import WordEncoder, default_tokenizer, encoder
 from tests.llm.samples import documents, odd_texts
 
 
@@ -47,6 +47,15 @@ def test_words_give_the_ids_of_the_whole_text():
         assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_need_only_the_model():
+    words = WordEncoder(open(default_tokenizer(), encoding="utf-8").read())
+    text = "The naïve señor, à côté: straße! Ends here?)\nÿß ñandú... again, again."
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    words.encode(", : ! ?) ... . ")  # punctuation takes the tokenizer's whole way, once
+    words.tokenizer = words.known.tokenizer = None
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
+
+
 def test_patterns_cover_the_demand_near_the_optimum():
     draw = np.random.default_rng(0)
     for count, scale in ((0, 1), (3, 20), (4000, 12), (90_000, 40)):
